@@ -29,6 +29,16 @@ _QUERIES = {
     "stats_documents": "installs:stats_documents",
     "device_share": "installs:device_share",
     "unmatched_country_codes": "installs:unmatched_country_codes",
+    "message_payload": "messages:message_payload",
+    "message_dedup": "messages:message_dedup",
+    "parse_events": "messages:parse_events",
+    "strict_event_schema": "messages:strict_event_schema",
+    "drop_malformed": "messages:drop_malformed",
+    "message_quarantine": "messages:message_quarantine",
+    "parse_outcome_report": "messages:parse_outcome_report",
+    "ingestion_time": "messages:ingestion_time",
+    "late_messages": "messages:late_messages",
+    "partition_offset_ranges": "messages:partition_offset_ranges",
 }
 
 
