@@ -39,6 +39,31 @@ _QUERIES = {
     "ingestion_time": "messages:ingestion_time",
     "late_messages": "messages:late_messages",
     "partition_offset_ranges": "messages:partition_offset_ranges",
+    "store_upsert": "stores:store_upsert",
+    "store_snapshot": "stores:store_snapshot",
+    "filter_app": "stores:filter_app",
+    "app_dashboard_state": "stores:app_dashboard_state",
+    "replayed_write_batches": "stores:replayed_write_batches",
+    "change_feed": "stores:change_feed",
+    "change_entries": "stores:change_entries",
+    "rebuild_from_changes": "stores:rebuild_from_changes",
+    "feed_after_snapshot": "stores:feed_after_snapshot",
+    "feed_union": "stores:feed_union",
+    "feed_export": "stores:feed_export",
+    "dashboard_subscription": "stores:dashboard_subscription",
+    "geo_points": "stores:geo_points",
+    "device_points": "stores:device_points",
+    "install_counter": "stores:install_counter",
+    "geo_enrich": "stores:geo_enrich",
+    "device_pie_series": "stores:device_pie_series",
+    "app_panel_data": "stores:app_panel_data",
+    "feed_import": "stores:feed_import",
+    "feed_route": "stores:feed_route",
+    "envelope_validation": "stores:envelope_validation",
+    "latest_panel_state": "stores:latest_panel_state",
+    "late_window_counts": "stores:late_window_counts",
+    "stats_last_write": "stores:stats_last_write",
+    "gap_sessions": "stores:gap_sessions",
 }
 
 

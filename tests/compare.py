@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import math
 from collections import Counter
 
@@ -10,6 +11,11 @@ import duckdb
 
 
 def _norm(v):
+    if isinstance(v, str) and v[:1] == "{":
+        try:
+            return ("json", json.dumps(json.loads(v), sort_keys=True))
+        except ValueError:
+            return v
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
