@@ -64,6 +64,8 @@ _QUERIES = {
     "late_window_counts": "stores:late_window_counts",
     "stats_last_write": "stores:stats_last_write",
     "gap_sessions": "stores:gap_sessions",
+    "store_reset": "lifecycle:store_reset",
+    "store_ensure": "lifecycle:store_ensure",
 }
 
 
