@@ -29,6 +29,8 @@ _QUERIES = {
     "stats_documents": "installs:stats_documents",
     "device_share": "installs:device_share",
     "unmatched_country_codes": "installs:unmatched_country_codes",
+    "approx_top_countries": "installs:approx_top_countries",
+    "approx_top_devices": "installs:approx_top_devices",
     "message_payload": "messages:message_payload",
     "message_dedup": "messages:message_dedup",
     "parse_events": "messages:parse_events",

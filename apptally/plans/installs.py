@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from apptally.functions.windows import DEFAULT_WINDOW_SECONDS
-from apptally.operators import counts, documents, events, ranking
+from apptally.operators import counts, documents, events, heavy_hitters, ranking
 from apptally.operators.dimensions import bounded_broadcast, country_lookup
 from apptally.sources.tables import read_table
 
@@ -128,3 +128,17 @@ def unmatched_country_codes(spark: SparkSession, base_dir: str) -> DataFrame:
                .groupBy("country", "appId").agg(F.count(F.lit(1)).alias("events")))
     return per_app.groupBy("country").agg(F.sum("events").alias("events"),
                                           F.count(F.lit(1)).alias("apps"))
+
+
+def approx_top_countries(spark: SparkSession, base_dir: str,
+                         size: float = DEFAULT_WINDOW_SECONDS,
+                         k: int = ranking.GEO_TOP_K) -> DataFrame:
+    """Per window, an approximate global top k of (app, country) counts, error <= 0.001 N."""
+    return heavy_hitters.approx_top_pairs(_events(spark, base_dir), "country", k, size)
+
+
+def approx_top_devices(spark: SparkSession, base_dir: str,
+                       size: float = DEFAULT_WINDOW_SECONDS,
+                       k: int = ranking.DEVICE_TOP_K) -> DataFrame:
+    """Per window, an approximate global top k of (app, device) counts, error <= 0.001 N."""
+    return heavy_hitters.approx_top_pairs(_events(spark, base_dir), "deviceType", k, size)
