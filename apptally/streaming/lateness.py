@@ -1,0 +1,91 @@
+"""Which late records the live job's event-time watermark discards, per micro-batch and window.
+
+Spark drops a record at the first stateful operator when its event time is at
+or before the watermark that applies to late rows: the watermark of the
+previous micro-batch, i.e. the largest event time of micro-batches up to two
+before the current one, minus the allowance (and never decreasing). A side query over the same source tracks that clock in a
+small table of per-batch maxima and reports, for every micro-batch, the
+dropped records grouped by the window they would have counted in.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from apptally.functions.windows import DEFAULT_WINDOW_SECONDS, window_of
+from apptally.operators.messages import classify
+from apptally.streaming.common import with_trigger
+from apptally.streaming.live import DEFAULT_ALLOWANCE
+
+
+class DropReportWriter:
+    """foreachBatch handler writing the clock and the drop report of one micro-batch.
+
+    Both outputs are partitioned by batch and written in dynamic-overwrite
+    mode, so a re-delivered batch replaces its own rows.
+    """
+
+    def __init__(self, spark: SparkSession, out_path: str, clock_path: str,
+                 allowance: float, size: float, lag_batches: int = 2):
+        self.spark = spark
+        self.out_path = out_path
+        self.clock_path = clock_path
+        self.allowance_us = int(round(allowance * 1_000_000))
+        self.size = size
+        self.lag = lag_batches
+
+    def _watermark_us(self, batch_id: int) -> int:
+        """Watermark for late rows of ``batch_id``: clock of batches <= batch_id - lag."""
+        upto = batch_id - self.lag
+        if upto < 0:
+            return 0
+        try:
+            clock = self.spark.read.parquet(self.clock_path)
+        except Exception:
+            return 0
+        hi = clock.where(F.col("batch") <= upto).agg(F.max("max_us")).first()[0]
+        return max(0, hi - self.allowance_us) if hi is not None else 0
+
+    @staticmethod
+    def _write(df: DataFrame, path: str) -> None:
+        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch").parquet(path))
+
+    def __call__(self, records: DataFrame, batch_id: int) -> None:
+        r = records.persist()
+        try:
+            wm = self._watermark_us(batch_id)
+            late = r.where(F.unix_micros("ts") <= F.lit(wm))
+            report = late.groupBy(window_of("ts", self.size).alias("w")).agg(
+                F.count_if(F.col("reason").isNull()).alias("dropped_events"),
+                F.count(F.lit(1)).alias("dropped_records"))
+            self._write(report.select(
+                F.lit(batch_id).cast("bigint").alias("batch_id"),
+                F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                "dropped_events", "dropped_records",
+                F.lit(wm).cast("bigint").alias("watermark_us"),
+                F.lit(batch_id).alias("batch")), self.out_path)
+            self._write(r.agg(F.max(F.unix_micros("ts")).alias("max_us"))
+                        .where(F.col("max_us").isNotNull())
+                        .withColumn("batch", F.lit(batch_id)), self.clock_path)
+        finally:
+            r.unpersist()
+
+
+def start_watermark_drop_report(spark: SparkSession, messages: DataFrame, out_path: str,
+                                clock_path: str, checkpoint: str,
+                                allowance: float = DEFAULT_ALLOWANCE,
+                                size: float = DEFAULT_WINDOW_SECONDS, lag_batches: int = 2,
+                                available_now: bool = False,
+                                every: float | None = None) -> StreamingQuery:
+    """Start the drop report beside a live job reading the same source."""
+    w = (classify(messages).writeStream
+         .foreachBatch(DropReportWriter(spark, out_path, clock_path, allowance, size, lag_batches))
+         .option("checkpointLocation", checkpoint))
+    return with_trigger(w, available_now, every).start()
+
+
+def read_report(spark: SparkSession, out_path: str) -> DataFrame:
+    return spark.read.parquet(out_path).drop("batch")
