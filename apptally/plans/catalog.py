@@ -67,6 +67,9 @@ _QUERIES = {
     "stats_last_write": "stores:stats_last_write",
     "gap_sessions": "stores:gap_sessions",
     "store_reset": "lifecycle:store_reset",
+    "map_coverage": "installs:map_coverage",
+    "geo_cut_loss": "installs:geo_cut_loss",
+    "stale_store_rows": "stores:stale_store_rows",
     "store_ensure": "lifecycle:store_ensure",
 }
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from apptally.functions.windows import DEFAULT_WINDOW_SECONDS
-from apptally.operators import counts, documents, events, heavy_hitters, ranking
+from apptally.operators import counts, documents, events, heavy_hitters, monitoring, ranking
 from apptally.operators.dimensions import bounded_broadcast, country_lookup
 from apptally.sources.tables import read_table
 
@@ -142,3 +142,16 @@ def approx_top_devices(spark: SparkSession, base_dir: str,
                        k: int = ranking.DEVICE_TOP_K) -> DataFrame:
     """Per window, an approximate global top k of (app, device) counts, error <= 0.001 N."""
     return heavy_hitters.approx_top_pairs(_events(spark, base_dir), "deviceType", k, size)
+
+
+def map_coverage(spark: SparkSession, base_dir: str,
+                 size: float = DEFAULT_WINDOW_SECONDS) -> DataFrame:
+    """Per window, installs with a country the map can draw and those it drops."""
+    return monitoring.map_coverage(_events(spark, base_dir),
+                                   read_table(spark, base_dir, "countries"), size)
+
+
+def geo_cut_loss(spark: SparkSession, base_dir: str, size: float = DEFAULT_WINDOW_SECONDS,
+                 k: int = ranking.GEO_TOP_K) -> DataFrame:
+    """Per window and app, country counts the global top-k cut keeps and drops."""
+    return monitoring.geo_cut_loss(_events(spark, base_dir), size, k)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from apptally.operators import documents, feed, series, sessions, stores
+from apptally.operators import documents, feed, monitoring, series, sessions, stores
 from apptally.sources.tables import read_table
 
 
@@ -172,3 +172,9 @@ def stats_last_write(spark: SparkSession, base_dir: str) -> DataFrame:
 def gap_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Count tuples grouped into bursts ended by more than 1 s of silence."""
     return sessions.gap_sessions(_counts(spark, base_dir))
+
+
+def stale_store_rows(spark: SparkSession, base_dir: str, behind: int = 5,
+                     size: float = 2.0) -> DataFrame:
+    """Stored documents more than ``behind`` windows older than their store's newest."""
+    return monitoring.stale_store_rows(_current(spark, base_dir), behind, size)
