@@ -32,8 +32,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 ERROR_FRACTION = 0.001   # estimates exceed true counts by at most this share of N
 
+# Window starts cross into pandas as epoch microseconds, whatever the session time zone.
 _SUMMARY = T.StructType([
-    T.StructField("window_start", T.TimestampType()),
+    T.StructField("window_start", T.LongType()),
     T.StructField("appId", T.StringType()),
     T.StructField("key", T.StringType()),
     T.StructField("cnt", T.LongType()),
@@ -72,7 +73,7 @@ def approx_top_pairs(events: DataFrame, dim: str, k: int,
     """Per window, at most k (appId, dim) pairs with estimates n_est, c <= n_est <= c + error * N."""
     m = max(k, math.ceil(1.0 / error))
     rows = (counted_events(events).where(F.col(dim).isNotNull())
-            .select(window_of("ts", size).start.alias("window_start"), "appId",
+            .select(F.unix_micros(window_of("ts", size).start).alias("window_start"), "appId",
                     F.col(dim).alias("key")))
     summaries = rows.mapInPandas(_summarize(m), _SUMMARY)
     merged = summaries.where(F.col("appId").isNotNull()).groupBy(
@@ -89,9 +90,9 @@ def approx_top_pairs(events: DataFrame, dim: str, k: int,
     # counter after the merge cut (cnt - T) plus all cuts (local + T)
     n_est = F.col("cnt") + F.coalesce(F.col("local_dec"), F.lit(0))
     size_s = float(size)
+    size_us = int(round(size_s * 1_000_000))
     return kept.select(
-        "window_start",
-        (F.col("window_start") + F.expr(f"INTERVAL {int(round(size_s * 1000))} MILLISECONDS"))
-        .alias("window_end"),
+        F.timestamp_micros("window_start").alias("window_start"),
+        F.timestamp_micros(F.col("window_start") + F.lit(size_us)).alias("window_end"),
         F.col("r").cast("int").alias("rank"), "appId", F.col("key").alias(dim),
         n_est.cast("bigint").alias("n_est"))

@@ -30,11 +30,12 @@ from apptally.streaming.common import interval, with_trigger
 # no installed copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Times cross into pandas as epoch microseconds, independent of the session time zone.
 BURST_SCHEMA = T.StructType([
     T.StructField("measure", T.StringType()),
     T.StructField("appId", T.StringType()),
-    T.StructField("burst_start", T.TimestampType()),
-    T.StructField("burst_end", T.TimestampType()),
+    T.StructField("start_us", T.LongType()),
+    T.StructField("end_us", T.LongType()),
     T.StructField("tuples", T.LongType()),
     T.StructField("stats", T.MapType(T.StringType(), T.LongType())),
 ])
@@ -63,8 +64,8 @@ def _emit(measure: str, app: str, bursts: list[dict]) -> pd.DataFrame:
     return pd.DataFrame({
         "measure": [measure] * len(bursts),
         "appId": [app] * len(bursts),
-        "burst_start": [pd.Timestamp(b["start"], unit="us") for b in bursts],
-        "burst_end": [pd.Timestamp(b["end"], unit="us") for b in bursts],
+        "start_us": [b["start"] for b in bursts],
+        "end_us": [b["end"] for b in bursts],
         "tuples": [b["count"] for b in bursts],
         "stats": [{k: v[0] for k, v in b["keys"].items()} for b in bursts],
     })
@@ -79,8 +80,7 @@ def burst_flusher(gap_ms: int = GAP_MS):
         pending = json.loads(state.get[0]) if state.exists else []
         if not state.hasTimedOut:
             for pdf in pdfs:
-                at = pdf["emitted_at"].astype("datetime64[us]").astype("int64")
-                for a, s, k, n in zip(at, pdf["seq"], pdf["key"], pdf["n"]):
+                for a, s, k, n in zip(pdf["at_us"], pdf["seq"], pdf["key"], pdf["n"]):
                     pending.append({"start": int(a), "end": int(a), "count": 1,
                                     "keys": {k: [int(n), int(a), int(s)]}})
         pending = _merge_bursts(pending, gap_us)
@@ -110,10 +110,13 @@ def start_gap_sessions_stream(window_counts: DataFrame, out_path: str, checkpoin
     t = (window_counts.withWatermark("emitted_at", interval(allowance))
          .dropDuplicates(["seq", "emitted_at"])
          .where(F.col("key").isNotNull())
-         .select("measure", "appId", "key", "n", "seq", "emitted_at"))
-    bursts = t.groupBy("measure", "appId").applyInPandasWithState(
+         .select("measure", "appId", "key", "n", "seq", "emitted_at",
+                 F.unix_micros("emitted_at").alias("at_us")))
+    raw = t.groupBy("measure", "appId").applyInPandasWithState(
         burst_flusher(gap_ms), BURST_SCHEMA, STATE_SCHEMA, "append",
         GroupStateTimeout.EventTimeTimeout)
+    bursts = raw.select("measure", "appId", F.timestamp_micros("start_us").alias("burst_start"),
+                        F.timestamp_micros("end_us").alias("burst_end"), "tuples", "stats")
     w = (bursts.writeStream.outputMode("append").format("parquet")
          .option("path", out_path).option("checkpointLocation", checkpoint))
     return with_trigger(w, available_now, every).start()

@@ -130,3 +130,22 @@ def test_approx_top_bounds(spark, odd):
             assert p in got
         if c < ck - 2 * err * n:
             assert p not in got
+
+
+@pytest.mark.parametrize("name", ["installs_by_country", "gap_sessions", "approx_top_devices"])
+def test_results_independent_of_session_time_zone(spark, odd, name):
+    from apptally.plans import catalog
+
+    def run():
+        df = catalog.run(spark, name, odd)
+        cols = [F.unix_micros(c).alias(c) if t == "timestamp" else F.col(c)
+                for c, t in df.dtypes]
+        return sorted(map(str, df.select(*cols).collect()))
+
+    utc = run()
+    spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+    try:
+        other = run()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert utc == other
