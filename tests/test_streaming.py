@@ -216,3 +216,14 @@ def test_store_modes(spark, tmp):
     ks.reset()
     assert {r.store: r.rows for r in ks.row_counts().collect()} == {
         "geo_stats": 0, "device_stats": 0, "total_stats": 0}
+
+
+def test_store_compaction_keeps_latest_rows(spark, tmp):
+    ks = KeyedStores(spark, f"{tmp}/s", compact_every=2)
+    schema = "appId string, stats map<string,bigint>, window_end timestamp"
+    for v in range(1, 6):
+        rows = [("a", {"US": v}, at(v)), (f"only{v}", {"X": v}, at(v))]
+        assert ks.upsert("geo_stats", spark.createDataFrame(rows, schema), v)
+    assert not ks.upsert("geo_stats", spark.createDataFrame([("a", {"US": 0}, at(0))], schema), 3)
+    got = {r.appId: dict(r.stats) for r in ks.current("geo_stats").collect()}
+    assert got == {"a": {"US": 5}, **{f"only{v}": {"X": v} for v in range(1, 6)}}
