@@ -87,7 +87,7 @@ def run(spark: SparkSession, name: str, base_dir: str, **params) -> DataFrame:
     return get(name)(spark, base_dir, **params)
 
 
-def reference_sql(name: str) -> str | None:
+def result_sql(name: str) -> str | None:
     """DuckDB SQL stating the query's result with default parameters, if there is one."""
     p = SQL_DIR / f"{name}.sql"
     return p.read_text() if p.exists() else None
