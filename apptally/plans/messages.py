@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from apptally.functions.windows import DEFAULT_WINDOW_SECONDS
 from apptally.operators import messages as m
+from apptally.session import scratch_path
 from apptally.sources.tables import read_table
 
 
@@ -38,9 +39,13 @@ def drop_malformed(spark: SparkSession, base_dir: str) -> DataFrame:
     return m.drop_malformed(_messages(spark, base_dir))
 
 
-def message_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Unusable records with the reason they were set aside."""
-    return m.message_quarantine(_messages(spark, base_dir))
+def message_quarantine(spark: SparkSession, base_dir: str,
+                       out_path: str | None = None) -> DataFrame:
+    """Unusable records with the reason they were set aside, written as the
+    quarantine table at ``out_path`` (default: below the checkpoint root) and read back."""
+    out = out_path or scratch_path(spark, "message_quarantine")
+    m.message_quarantine(_messages(spark, base_dir)).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
 
 
 def parse_outcome_report(spark: SparkSession, base_dir: str) -> DataFrame:

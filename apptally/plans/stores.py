@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from apptally.operators import documents, feed, monitoring, series, sessions, stores
+from apptally.session import scratch_path
+from apptally.sources.stores import KeyedStores
 from apptally.sources.tables import read_table
 
 
@@ -28,9 +30,22 @@ def _app(spark, base_dir, app):
     return F.lit(app) if app is not None else _busiest_app(_writes(spark, base_dir))
 
 
-def store_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every store's current row per app after applying the write log."""
-    return _current(spark, base_dir)
+def store_upsert(spark: SparkSession, base_dir: str, store_root: str | None = None) -> DataFrame:
+    """Every store's current row per app after applying the write log.
+
+    Each store is also written as a complete snapshot below ``store_root``
+    (default: a new folder below the checkpoint root), versioned by the
+    newest write batch, so applying the same log again writes nothing.
+    Returns the stored rows with the batch id of each app's latest write.
+    """
+    writes = _writes(spark, base_dir)
+    current = stores.store_upsert(writes)
+    ks = KeyedStores(spark, store_root or scratch_path(spark, "store_upsert"))
+    top = writes.agg(F.max("batch_id")).first()[0]
+    if top is not None:
+        for name in [r.store for r in current.select("store").distinct().collect()]:
+            ks.write_snapshot(name, current.where(F.col("store") == name), int(top))
+    return current
 
 
 def store_snapshot(spark: SparkSession, base_dir: str, store: str = "geo_stats",
@@ -86,9 +101,19 @@ def feed_union(spark: SparkSession, base_dir: str) -> DataFrame:
     return feed.feed_union(_current(spark, base_dir))
 
 
-def feed_export(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every change as the JSON envelope subscribers receive."""
-    return feed.feed_export(feed.change_feed(_writes(spark, base_dir)))
+def feed_export(spark: SparkSession, base_dir: str, out_path: str | None = None) -> DataFrame:
+    """Every change as the JSON envelope subscribers receive.
+
+    The envelopes are also written to a Parquet table and their bodies to a
+    text sink (one JSON message per line) below ``out_path``; the returned
+    rows are read back from the table.
+    """
+    out = out_path or scratch_path(spark, "feed_export")
+    envelopes = feed.feed_export(feed.change_feed(_writes(spark, base_dir)))
+    envelopes.write.mode("overwrite").parquet(f"{out}/envelopes")
+    written = spark.read.parquet(f"{out}/envelopes")
+    feed.write_envelopes(written, f"{out}/text")
+    return written
 
 
 def dashboard_subscription(spark: SparkSession, base_dir: str,
@@ -140,9 +165,12 @@ def feed_import(spark: SparkSession, base_dir: str) -> DataFrame:
     return feed.feed_import(_envelopes(spark, base_dir))
 
 
-def feed_route(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Imported envelopes of the three panel types, one output per type."""
-    return feed.feed_route(feed.feed_import(_envelopes(spark, base_dir)))
+def feed_route(spark: SparkSession, base_dir: str, out_path: str | None = None) -> DataFrame:
+    """Imported envelopes of the three panel types, written as one output per type
+    (``type=geo``, ``type=total``, ``type=devices`` below ``out_path``) and read back."""
+    out = out_path or scratch_path(spark, "feed_route")
+    feed.write_routes(feed.feed_route(feed.feed_import(_envelopes(spark, base_dir))), out)
+    return spark.read.parquet(out).select("seq", "type", "appId", "stats")
 
 
 def envelope_validation(spark: SparkSession, base_dir: str) -> DataFrame:
