@@ -56,29 +56,40 @@ def classify(messages: DataFrame, strict: bool = False) -> DataFrame:
                     reason.alias("reason"), "payload")
 
 
+# Copies of a record are identical, so parsing and filtering before removing
+# replays is exact, and the replay shuffle then carries parsed fields (or only
+# the few rows a filter keeps) instead of raw payloads.
+
 def parse_events(messages: DataFrame, strict: bool = False) -> DataFrame:
     """Each distinct record as a typed event with ``ok``; bad payloads give null fields."""
-    return (classify(message_dedup(messages), strict)
+    return (classify(messages, strict)
+            .select("topic", "partition", "offset", "ts", "ok", *EVENT_FIELDS)
+            .dropDuplicates(RECORD_ID)
             .select("partition", "offset", "ts", "ok", *EVENT_FIELDS))
 
 
 def drop_malformed(messages: DataFrame) -> DataFrame:
     """Records whose payload parsed into an event with an app id (empty app ids kept)."""
-    return (classify(message_dedup(messages)).where(F.col("reason").isNull())
+    return (classify(messages).where(F.col("reason").isNull())
+            .select("topic", "partition", "offset", "ts", *EVENT_FIELDS)
+            .dropDuplicates(RECORD_ID)
             .select("partition", "offset", "ts", *EVENT_FIELDS))
 
 
 def message_quarantine(messages: DataFrame) -> DataFrame:
     """Every distinct unusable record with its reason and payload text."""
-    return (classify(message_dedup(messages)).where(F.col("reason").isNotNull())
+    return (classify(messages).where(F.col("reason").isNotNull())
+            .select("topic", "partition", "offset", "ts", "reason", "payload")
+            .dropDuplicates(RECORD_ID)
             .select("partition", "offset", "ts", "reason", "payload"))
 
 
 def parse_outcome_report(messages: DataFrame) -> DataFrame:
     """Distinct records per partition and outcome ('event' or the quarantine reason)."""
-    c = classify(message_dedup(messages))
     outcome = F.coalesce(F.col("reason"), F.lit("event"))
-    return c.groupBy("partition", outcome.alias("outcome")).agg(F.count(F.lit(1)).alias("n"))
+    c = (classify(messages).select("topic", "partition", "offset", outcome.alias("outcome"))
+         .dropDuplicates(RECORD_ID))
+    return c.groupBy("partition", "outcome").agg(F.count(F.lit(1)).alias("n"))
 
 
 def ingestion_time(messages: DataFrame, size: float = DEFAULT_WINDOW_SECONDS) -> DataFrame:
