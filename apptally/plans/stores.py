@@ -116,11 +116,21 @@ def feed_export(spark: SparkSession, base_dir: str, out_path: str | None = None)
     return written
 
 
-def dashboard_subscription(spark: SparkSession, base_dir: str,
-                           app: str | None = None) -> DataFrame:
-    """The envelopes one app's dashboard receives (default app: the most written)."""
-    return feed.dashboard_subscription(feed.change_feed(_writes(spark, base_dir)),
-                                       _app(spark, base_dir, app))
+def dashboard_subscription(spark: SparkSession, base_dir: str, app: str | None = None,
+                           as_of: int | None = None) -> DataFrame:
+    """The envelopes one app's dashboard receives (default app: the most written).
+
+    With ``as_of`` the subscriber connects after that write batch: it first
+    gets the three stores' documents as of then, then the later changes.
+    """
+    writes = _writes(spark, base_dir)
+    current = None
+    if as_of is not None:
+        then = stores.store_upsert(writes.where(F.col("batch_id") <= F.lit(as_of)))
+        current = (then.select(stores.store_type("store").alias("type"), "appId", "batch_id",
+                               "stats").where(F.col("type").isNotNull()))
+    return feed.dashboard_subscription(feed.change_feed(writes), _app(spark, base_dir, app),
+                                       current, as_of)
 
 
 def geo_points(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -149,3 +149,17 @@ def test_results_independent_of_session_time_zone(spark, odd, name):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert utc == other
+
+
+def test_subscription_from_snapshot_ends_at_live_documents(spark, odd):
+    w = read_table(spark, odd, "stats_writes")
+    mid = int(w.agg(F.median("batch_id")).first()[0])
+    app = store_plans.filter_app(spark, odd).first().appId
+    import json
+    got = {}
+    for r in store_plans.dashboard_subscription(spark, odd, app=app, as_of=mid).orderBy("batch_id").collect():
+        body = json.loads(r.body)
+        got[body["type"]] = body["data"]["stats"]
+    live = {r.type: r.stats for r in feed.feed_union(stores.store_upsert(w)).where(
+        F.col("appId") == app).collect()}
+    assert got == live
