@@ -227,3 +227,25 @@ def test_store_compaction_keeps_latest_rows(spark, tmp):
     assert not ks.upsert("geo_stats", spark.createDataFrame([("a", {"US": 0}, at(0))], schema), 3)
     got = {r.appId: dict(r.stats) for r in ks.current("geo_stats").collect()}
     assert got == {"a": {"US": 5}, **{f"only{v}": {"X": v} for v in range(1, 6)}}
+
+
+def test_gap_stream_with_out_of_order_arrival(spark, tmp):
+    # tuples arrive shuffled within a 3 s allowance; a late tuple can bridge two bursts
+    ms = [0, 900, 2500, 1700, 4000, 3200, 9000, 5100, 9800, 12000, 11000, 15000]
+    rows = [(m, "a" if i % 3 else "b", f"K{i % 4}", i + 1) for i, m in enumerate(ms)]
+    t = _tuples(spark, rows)
+    land = f"{tmp}/land"
+    for lo, hi in [(1, 3), (4, 6), (7, 9), (10, 12)]:
+        _land(t.where(f"seq between {lo} and {hi}"), land)
+    closing = spark.createDataFrame([(99, at(60_000), "geo", at(0), at(0), "a", None, 0)],
+                                    SCHEMAS["window_counts"])
+    _land(closing, land)
+    _finish(stream_sessions.start_gap_sessions_stream(
+        read_stream(spark, land, "window_counts", 1), f"{tmp}/out", f"{tmp}/ck", 3,
+        available_now=True))
+
+    def norm(df):
+        return sorted((r.appId, r.burst_start, r.burst_end, r.tuples, str(sorted(r.stats.items())))
+                      for r in df.collect())
+
+    assert norm(spark.read.parquet(f"{tmp}/out")) == norm(sessions.gap_sessions(t))
