@@ -23,19 +23,33 @@ DEFAULTS = {
 }
 
 
+# Large streaming state (replay de-duplication, open windows, burst state)
+# kept in RocksDB on executor disk instead of the JVM heap, with changelog
+# checkpointing so each micro-batch uploads only what changed.
+ROCKSDB_STATE = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
 def build_session(master: str | None = None, app_name: str = "apptally",
                   shuffle_partitions: int | None = None,
-                  conf: dict[str, str] | None = None) -> SparkSession:
+                  conf: dict[str, str] | None = None,
+                  rocksdb_state: bool = False) -> SparkSession:
     """Create or reuse a session with the library's defaults.
 
     On a cluster leave ``master`` unset and size ``shuffle_partitions`` so a
     shuffle partition stays near 128-256 MB at the target volume; AQE then
-    coalesces small ones at runtime.
+    coalesces small ones at runtime. A streaming job keeps the number of
+    state partitions it first ran with, so size it before the first start.
+    ``rocksdb_state`` moves streaming state off the heap for live jobs with
+    large state.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for k, v in DEFAULTS.items():
+    for k, v in {**DEFAULTS, **(ROCKSDB_STATE if rocksdb_state else {})}.items():
         builder = builder.config(k, v)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))

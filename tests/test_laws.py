@@ -1,6 +1,5 @@
 """Laws that hold whatever the data: sums, cut sizes, idempotence, round trips."""
 
-import os
 
 import pytest
 from pyspark.sql import functions as F
