@@ -249,3 +249,26 @@ def test_gap_stream_with_out_of_order_arrival(spark, tmp):
                       for r in df.collect())
 
     assert norm(spark.read.parquet(f"{tmp}/out")) == norm(sessions.gap_sessions(t))
+
+
+def test_envelopes_follow_the_change_table(spark, tmp):
+    rows = [(1, "geo_stats", "a", {"US": 1}), (2, "geo_stats", "a", {"US": 2}),
+            (2, "device_stats", "b", {"x": 1}), (3, "total_stats", "a", {"installs": 4}),
+            (4, "geo_stats", "a", {"US": 2})]
+    w = spark.createDataFrame([(b, s, a, m, at(b * 2000)) for b, s, a, m in rows],
+                              SCHEMAS["stats_writes"])
+    land = f"{tmp}/land"
+    _land(w.where("batch_id <= 2"), land)
+    _land(w.where("batch_id > 2"), land)
+    _finish(changes.start_change_table_stream(spark, read_stream(spark, land, "stats_writes", 1),
+                                              f"{tmp}/changes", f"{tmp}/state", f"{tmp}/ck",
+                                              available_now=True))
+    _finish(changes.start_envelope_feed(spark, f"{tmp}/changes", f"{tmp}/env", f"{tmp}/ck2",
+                                        available_now=True))
+    bodies = spark.read.text(f"{tmp}/env").withColumnRenamed("value", "body")
+    env = bodies.select(F.monotonically_increasing_id().alias("seq"),
+                        F.current_timestamp().alias("sent_at"), F.lit("/ws").alias("socket"), "body")
+    got = sorted((r.type, r.appId, str(sorted(r.stats.items()))) for r in feed.feed_import(env).collect())
+    want = sorted((r.type, r.appId, str(sorted(r.new_stats.items())))
+                  for r in feed.change_feed(w).collect())
+    assert got == want and len(got) == 4
