@@ -63,3 +63,19 @@ def geo_cut_loss(events: DataFrame, size: float = DEFAULT_WINDOW_SECONDS,
     return out.select("window_start", "appId", "counted", "kept",
                       (F.col("counted") - F.col("kept")).alias("dropped"),
                       (F.col("kept") / F.col("counted")).alias("kept_share"))
+
+
+def window_rollup(window_counts: DataFrame, size: float = 60.0) -> DataFrame:
+    """Count tuples rolled up into coarser windows of ``size`` seconds.
+
+    A (measure, window, app, key) tuple can arrive more than once with
+    different counts; its last arrival (emitted_at, then seq) is the one
+    that counts. The kept counts are summed per coarse window, measure, app
+    and key; both steps are partial aggregations.
+    """
+    t = window_counts.dropDuplicates(["seq"]).where(F.col("key").isNotNull())
+    last = t.groupBy("measure", "window_start", "appId", "key").agg(
+        F.max_by("n", F.struct("emitted_at", "seq")).alias("n"))
+    out = last.groupBy(window_of("window_start", size).alias("window"), "measure", "appId",
+                       "key").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("windows"))
+    return flatten_window(out)

@@ -70,6 +70,7 @@ _QUERIES = {
     "map_coverage": "installs:map_coverage",
     "geo_cut_loss": "installs:geo_cut_loss",
     "stale_store_rows": "stores:stale_store_rows",
+    "window_rollup": "stores:window_rollup",
     "store_ensure": "lifecycle:store_ensure",
 }
 

@@ -216,3 +216,8 @@ def stale_store_rows(spark: SparkSession, base_dir: str, behind: int = 5,
                      size: float = 2.0) -> DataFrame:
     """Stored documents more than ``behind`` windows older than their store's newest."""
     return monitoring.stale_store_rows(_current(spark, base_dir), behind, size)
+
+
+def window_rollup(spark: SparkSession, base_dir: str, size: float = 60.0) -> DataFrame:
+    """The sink's 2-second counts rolled up into windows of ``size`` seconds (default 1 min)."""
+    return monitoring.window_rollup(_counts(spark, base_dir), size)
