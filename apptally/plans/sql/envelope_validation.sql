@@ -15,7 +15,7 @@ WITH m AS (
   SELECT *,
     CASE WHEN sm IS NOT NULL
           AND coalesce(list_bool_and(list_transform(map_values(sm), lambda x: json_type(x) IN ('BIGINT', 'UBIGINT'))), true)
-         THEN CAST(sm AS MAP(VARCHAR, BIGINT)) END AS stats
+         THEN map_from_entries(list_sort(map_entries(CAST(sm AS MAP(VARCHAR, BIGINT))))) END AS stats
   FROM p
 ), r AS (
   SELECT *,

@@ -6,5 +6,5 @@ b AS (SELECT *, min(emitted_at) OVER (PARTITION BY measure, appId, burst) AS bur
 k AS (SELECT measure, appId, burst_start, key, arg_max(n, (emitted_at, seq)) AS n, count(*) AS c, max(emitted_at) AS last_at
       FROM b GROUP BY ALL)
 SELECT measure, appId, burst_start, max(last_at) AS burst_end, sum(c)::BIGINT AS tuples,
-       map_from_entries(list(struct_pack(k := key, v := n))) AS stats
+       map_from_entries(list(struct_pack(k := key, v := n) ORDER BY key)) AS stats
 FROM k GROUP BY measure, appId, burst_start

@@ -67,7 +67,7 @@ def _emit(measure: str, app: str, bursts: list[dict]) -> pd.DataFrame:
         "start_us": [b["start"] for b in bursts],
         "end_us": [b["end"] for b in bursts],
         "tuples": [b["count"] for b in bursts],
-        "stats": [{k: v[0] for k, v in b["keys"].items()} for b in bursts],
+        "stats": [{k: v[0] for k, v in sorted(b["keys"].items())} for b in bursts],
     })
 
 
