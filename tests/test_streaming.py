@@ -272,3 +272,21 @@ def test_envelopes_follow_the_change_table(spark, tmp):
     want = sorted((r.type, r.appId, str(sorted(r.new_stats.items())))
                   for r in feed.change_feed(w).collect())
     assert got == want and len(got) == 4
+
+
+def test_progress_table_reports_late_rows(spark, tmp):
+    from apptally.streaming.common import progress_table
+
+    ev = events_df(spark, GOLDEN)
+    land = f"{tmp}/land"
+    _land(ev, land)
+    # a made-up event far later, then one older than the allowance: dropped as late
+    _land(events_df(spark, [(60_000, "a", "US", "phone")]).withColumn("event_id", F.lit(100).cast("bigint")), land)
+    _land(events_df(spark, [(1_000, "a", "US", "phone")]).withColumn("event_id", F.lit(101).cast("bigint")), land)
+    _land(events_df(spark, [(59_000, "a", "US", "phone")]).withColumn("event_id", F.lit(102).cast("bigint")), land)
+    q = windows.start_stream_windows(read_stream(spark, land, "install_events", 1), f"{tmp}/out",
+                                     f"{tmp}/ck", allowance=5, available_now=True)
+    _finish(q)
+    rep = progress_table(spark, q)
+    assert rep.agg(F.sum("dropped_late")).first()[0] == 1
+    assert rep.count() >= 4
