@@ -82,3 +82,29 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused path below the checkpoint root for one run of a job."""
     return os.path.join(checkpoint_root(spark), "runs", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def suggest_shuffle_partitions(input_bytes: int, target_bytes: int = 256 * 1024 ** 2,
+                               cores: int | None = None) -> int:
+    """Shuffle partitions so each holds about ``target_bytes`` of input, at least one
+    wave over ``cores``.
+
+    For a 100 TB scan at 256 MB per partition this gives about 400,000; AQE then
+    coalesces partitions that the aggregations shrink. Streaming jobs keep the
+    value they first started with, so choose it before the first run.
+    """
+    n = max(1, -(-int(input_bytes) // int(target_bytes)))
+    return max(n, cores or 1)
+
+
+def input_size(spark: SparkSession, paths: list[str]) -> int:
+    """Total bytes below ``paths`` on the cluster file system."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    total = 0
+    for p in paths:
+        path = jvm.org.apache.hadoop.fs.Path(p)
+        fs = path.getFileSystem(conf)
+        if fs.exists(path):
+            total += fs.getContentSummary(path).getLength()
+    return total

@@ -162,3 +162,11 @@ def test_subscription_from_snapshot_ends_at_live_documents(spark, odd):
     live = {r.type: r.stats for r in feed.feed_union(stores.store_upsert(w)).where(
         F.col("appId") == app).collect()}
     assert got == live
+
+
+def test_shuffle_partition_sizing(spark, odd):
+    from apptally.session import input_size, suggest_shuffle_partitions
+
+    assert suggest_shuffle_partitions(100 * 1024 ** 4) == 409_600
+    assert suggest_shuffle_partitions(1, cores=8) == 8
+    assert input_size(spark, [f"{odd}/install_events.parquet"]) > 0
