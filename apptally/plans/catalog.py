@@ -41,6 +41,7 @@ _QUERIES = {
     "ingestion_time": "messages:ingestion_time",
     "late_messages": "messages:late_messages",
     "partition_offset_ranges": "messages:partition_offset_ranges",
+    "store_backfill": "messages:store_backfill",
     "store_upsert": "stores:store_upsert",
     "store_snapshot": "stores:store_snapshot",
     "filter_app": "stores:filter_app",

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from apptally.functions.windows import DEFAULT_WINDOW_SECONDS
 from apptally.operators import messages as m
+from apptally.operators.counts import stacked_window_counts
+from apptally.operators.documents import fold_documents, latest_documents, surviving_counts
 from apptally.session import scratch_path
 from apptally.sources.tables import read_table
 
@@ -67,3 +70,22 @@ def late_messages(spark: SparkSession, base_dir: str, allowance: float = 10.0) -
 def partition_offset_ranges(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per partition, offsets read, replays and never-seen offsets."""
     return m.partition_offset_ranges(_messages(spark, base_dir))
+
+
+def store_backfill(spark: SparkSession, base_dir: str, size: float = DEFAULT_WINDOW_SECONDS,
+                   ranked: bool = True) -> DataFrame:
+    """Rebuild the stores from archived broker records in one batch job.
+
+    Every record once, malformed ones dropped, windows by record time; with
+    ``ranked`` the geo and device documents keep the global top 100 and top 5
+    per window (the ranked live job), otherwise all country counts and totals
+    (the uncut job, no device store). Equals the live job's final stores when
+    no record is late.
+    """
+    events = m.drop_malformed(_messages(spark, base_dir))
+    counts = stacked_window_counts(events, size, counted=True)
+    if ranked:
+        docs = fold_documents(surviving_counts(counts))
+    else:
+        docs = fold_documents(counts.where(F.col("measure").isin("geo", "total")))
+    return latest_documents(docs)

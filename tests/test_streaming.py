@@ -290,3 +290,22 @@ def test_progress_table_reports_late_rows(spark, tmp):
     rep = progress_table(spark, q)
     assert rep.agg(F.sum("dropped_late")).first()[0] == 1
     assert rep.count() >= 4
+
+
+def test_backfill_equals_live_job(spark, tmp):
+    from apptally.plans.messages import store_backfill
+
+    msgs = _messages(spark, GOLDEN)
+    msgs.coalesce(1).write.parquet(f"{tmp}/tables/install_messages.parquet")
+    land = f"{tmp}/land"
+    _land(msgs, land)
+    _land(_closing_message(spark, 60_000, 100), land)
+    _finish(live.start_ranked_install_stream(spark, read_stream(spark, land, "install_messages", 1),
+                                             f"{tmp}/stores", f"{tmp}/ck", 5, available_now=True))
+    back = sorted((r.store, r.appId, str(sorted(r.stats.items())), r.window_end)
+                  for r in store_backfill(spark, f"{tmp}/tables").collect())
+    assert back == _stores(spark, f"{tmp}/stores")
+    uncut = {(r.store, r.appId): dict(r.stats)
+             for r in store_backfill(spark, f"{tmp}/tables", ranked=False).collect()}
+    assert uncut == {("geo_stats", "a"): {"IL": 1}, ("geo_stats", "b"): {"FR": 2},
+                     ("total_stats", "a"): {"installs": 1}, ("total_stats", "b"): {"installs": 2}}
