@@ -309,3 +309,28 @@ def test_backfill_equals_live_job(spark, tmp):
              for r in store_backfill(spark, f"{tmp}/tables", ranked=False).collect()}
     assert uncut == {("geo_stats", "a"): {"IL": 1}, ("geo_stats", "b"): {"FR": 2},
                      ("total_stats", "a"): {"installs": 1}, ("total_stats", "b"): {"installs": 2}}
+
+
+def test_stream_top_k_independent_of_batch_boundaries(spark, tmp):
+    import random
+
+    from apptally.operators import ranking
+
+    rng = random.Random(3)
+    # made-up events: 600 installs over 60 s, arriving up to 3 s out of order
+    rows = [(rng.randint(0, 60_000), rng.choice("abcde"), rng.choice(["US", "DE", "IL", "FR"]),
+             "phone") for _ in range(600)]
+    ev = events_df(spark, rows)
+    arrival = sorted(range(1, 601), key=lambda i: rows[i - 1][0] + rng.randint(0, 3000))
+    cuts = sorted(rng.sample(range(1, 600), 6))
+    land = f"{tmp}/land"
+    for lo, hi in zip([0] + cuts, cuts + [600]):
+        ids = arrival[lo:hi]
+        _land(ev.where(F.col("event_id").isin(ids)), land)
+    _land(_closing_event(spark, 200_000, 9999), land)
+    _finish(windows.start_stream_top_countries(read_stream(spark, land, "install_events", 1),
+                                               f"{tmp}/out", f"{tmp}/ck", allowance=5, k=3,
+                                               available_now=True))
+    got = sorted(map(tuple, spark.read.parquet(f"{tmp}/out").drop("batch").collect()))
+    want = sorted(map(tuple, ranking.global_top(counts.installs_by_country(ev), "country", 3).collect()))
+    assert got == want
