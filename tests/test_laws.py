@@ -170,3 +170,10 @@ def test_shuffle_partition_sizing(spark, odd):
     assert suggest_shuffle_partitions(100 * 1024 ** 4) == 409_600
     assert suggest_shuffle_partitions(1, cores=8) == 8
     assert input_size(spark, [f"{odd}/install_events.parquet"]) > 0
+
+
+def test_keyed_devices_match_device_counts(spark, odd):
+    keyed = installs.key_by_dimension(spark, odd, dim="deviceType")
+    per_device = installs.installs_by_device(spark, odd)
+    assert keyed.count() == per_device.agg(F.sum("n")).first()[0]
+    assert keyed.select("event_id").distinct().count() == keyed.count()
