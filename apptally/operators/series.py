@@ -49,6 +49,23 @@ def device_pie_series(current: DataFrame) -> DataFrame:
     return pts.select("appId", "name", "y", share.alias("share"))
 
 
+def panel_series(current: DataFrame, countries: DataFrame) -> DataFrame:
+    """Every app's dashboard data: appId, panel (map, pie or counter), label, value,
+    name and share. Each part is computed inside its document's row (plus a
+    broadcast country lookup), so no shuffle of documents is needed."""
+    geo = geo_enrich(geo_points(current), countries).select(
+        "appId", F.lit("map").alias("panel"), F.col("code").alias("label"),
+        F.col("z").alias("value"), "name", F.lit(None).cast(T.DoubleType()).alias("share"))
+    pie = device_pie_series(current).select(
+        "appId", F.lit("pie").alias("panel"), F.col("name").alias("label"),
+        F.col("y").alias("value"), F.lit(None).cast(T.StringType()).alias("name"), "share")
+    counter = install_counter(current).select(
+        "appId", F.lit("counter").alias("panel"), F.lit("installs").alias("label"),
+        F.col("installs").alias("value"), F.lit(None).cast(T.StringType()).alias("name"),
+        F.lit(None).cast(T.DoubleType()).alias("share"))
+    return geo.unionByName(pie).unionByName(counter)
+
+
 def app_panel_data(current: DataFrame, countries: DataFrame, app: str | Column) -> DataFrame:
     """Everything one app's dashboard draws: map, pie and counter rows."""
     a = F.lit(app) if isinstance(app, str) else app

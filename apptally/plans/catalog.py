@@ -72,6 +72,7 @@ _QUERIES = {
     "geo_cut_loss": "installs:geo_cut_loss",
     "stale_store_rows": "stores:stale_store_rows",
     "window_rollup": "stores:window_rollup",
+    "panel_series": "stores:panel_series",
     "store_ensure": "lifecycle:store_ensure",
 }
 

@@ -166,6 +166,11 @@ def app_panel_data(spark: SparkSession, base_dir: str, app: str | None = None) -
                                  _app(spark, base_dir, app))
 
 
+def panel_series(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Chart data of every app's dashboard: map bubbles, pie slices and install counter."""
+    return series.panel_series(_current(spark, base_dir), read_table(spark, base_dir, "countries"))
+
+
 def _envelopes(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "stats_envelopes")
 
