@@ -1,4 +1,5 @@
-"""Health views of the dashboard data: stale store rows, map coverage, cut losses."""
+"""Health views of the dashboard data: stale store rows, map coverage, cut losses,
+store growth."""
 
 from __future__ import annotations
 
@@ -10,7 +11,11 @@ from apptally.operators.counts import installs_by
 from apptally.operators.dimensions import bounded_broadcast, country_lookup
 from apptally.operators.events import counted_events
 from apptally.operators.ranking import GEO_TOP_K, global_top
-from apptally.operators.stores import STORES
+from apptally.functions.maps import same_stats
+from apptally.operators.ordered import previous_row, running_sum
+from apptally.operators.stores import STORES, distinct_writes
+
+BATCH_BUCKET = 1 << 16   # write batches per range when walking a store's history
 
 
 def stale_store_rows(current: DataFrame, behind: int = 5,
@@ -79,3 +84,28 @@ def window_rollup(window_counts: DataFrame, size: float = 60.0) -> DataFrame:
     out = last.groupBy(window_of("window_start", size).alias("window"), "measure", "appId",
                        "key").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("windows"))
     return flatten_window(out)
+
+
+def store_growth(writes: DataFrame, batch_bucket: int = BATCH_BUCKET) -> DataFrame:
+    """Per write batch and store: documents written and changed, apps stored after it.
+
+    A written document is changed when it is its app's first in the store or
+    its stats differ, as sets of entries, from the app's previous write.
+    new_apps counts first writes; apps_stored is the number of apps the store
+    holds once the batch is applied (a store never drops an app). Both the
+    per-app history and the per-store running total are walked in ranges of
+    batch ids, so neither a busy app nor a long-lived store is sorted whole
+    in one task.
+    """
+    bucket = F.floor(F.col("batch_id") / F.lit(batch_bucket))
+    p = previous_row(distinct_writes(writes), ["store", "appId"], ["batch_id"], bucket,
+                     ["batch_id", "stats"])
+    first = F.col("prev_batch_id").isNull()
+    changed = first | ~same_stats("stats", "prev_stats")
+    per = p.groupBy("batch_id", "store").agg(
+        F.count(F.lit(1)).alias("documents_written"),
+        F.count_if(changed).alias("documents_changed"),
+        F.count_if(first).alias("new_apps"))
+    grown = running_sum(per, ["store"], ["batch_id"], bucket, "new_apps", "apps_stored")
+    return grown.select("batch_id", "store", "documents_written", "documents_changed",
+                        "new_apps", "apps_stored")

@@ -59,3 +59,25 @@ def previous_row(df: DataFrame, keys: list[str], order: list[str], bucket: Colum
             f"{prefix}{v}",
             F.when(F.col("_first"), F.col("_carried")[v]).otherwise(F.col(f"{prefix}{v}")))
     return joined.drop(b, "_first", "_carried")
+
+
+def running_sum(df: DataFrame, keys: list[str], order: list[str], bucket: Column,
+                value: str, out: str) -> DataFrame:
+    """Add ``out``: the sum of ``value`` over rows of the same key up to and
+    including this row in ``order``.
+
+    ``bucket`` must be non-decreasing along ``order`` within a key; rows sort
+    only within (key, bucket) and earlier buckets contribute through a
+    per-bucket total.
+    """
+    b = "_bucket"
+    d = df.withColumn(b, bucket)
+    inside = Window.partitionBy(*keys, b).orderBy(*order).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    d = d.withColumn("_in", F.sum(value).over(inside))
+    summary = d.groupBy(*keys, b).agg(F.sum(value).alias("_btotal"))
+    before = Window.partitionBy(*keys).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
+    carried = summary.select(*keys, b, F.sum("_btotal").over(before).alias("_carried"))
+    joined = d.join(carried, [*keys, b], "left")
+    return joined.withColumn(out, F.col("_in") + F.coalesce("_carried", F.lit(0))).drop(
+        b, "_in", "_carried")

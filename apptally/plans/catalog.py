@@ -48,6 +48,7 @@ _QUERIES = {
     "app_dashboard_state": "stores:app_dashboard_state",
     "replayed_write_batches": "stores:replayed_write_batches",
     "change_feed": "stores:change_feed",
+    "store_growth": "stores:store_growth",
     "change_entries": "stores:change_entries",
     "rebuild_from_changes": "stores:rebuild_from_changes",
     "feed_after_snapshot": "stores:feed_after_snapshot",

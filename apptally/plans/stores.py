@@ -69,6 +69,11 @@ def replayed_write_batches(spark: SparkSession, base_dir: str) -> DataFrame:
     return stores.replayed_write_batches(_writes(spark, base_dir))
 
 
+def store_growth(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per write batch and store: documents written and changed, apps stored after it."""
+    return monitoring.store_growth(_writes(spark, base_dir))
+
+
 def change_feed(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each document's first value and every later change."""
     return feed.change_feed(_writes(spark, base_dir))
