@@ -41,7 +41,11 @@ def classify(messages: DataFrame, strict: bool = False) -> DataFrame:
     text = payload_text("value")
     d = messages.select("topic", "partition", "offset", F.col("timestamp").alias("ts"),
                         text.alias("payload"))
-    d = d.withColumn("_p", parse_payload("payload"))
+    # The parse is the output of a one-row generator. A filter on a plain
+    # column would be pushed below it with the parse inlined into every
+    # branch of ``reason``, parsing each payload several times; a filter
+    # cannot move below a generator, so each payload is parsed once.
+    d = d.select("*", F.inline(F.array(F.struct(parse_payload("payload").alias("_p")))))
     ok = parsed_ok("payload", "_p")
     if strict:
         ok = ok & exact_field_set("payload")
