@@ -3,7 +3,9 @@
 
 import pytest
 
+from apptally.operators import messages
 from apptally.plans import catalog
+from apptally.sources.tables import read_table
 
 
 def _plan(df) -> str:
@@ -52,3 +54,19 @@ def test_events_aggregate_before_shuffle(spark, base):
 
 def test_country_lookup_is_broadcast(spark, base):
     assert "BroadcastHashJoin" in _plan(catalog.run(spark, "installs_by_continent", base))
+
+
+@pytest.mark.parametrize("name", ["drop_malformed", "message_quarantine", "parse_outcome_report",
+                                  "ingestion_time", "strict_event_schema", "parse_events"])
+def test_payload_parsed_once(spark, base, name):
+    """A quality filter stays above the parse instead of re-parsing in each of its branches."""
+    records = read_table(spark, base, "install_messages")
+    if name == "message_quarantine":
+        df = messages.message_quarantine(records)
+    else:
+        df = catalog.run(spark, name, base)
+    plan = _plan(df)
+    assert plan.count("from_json(") == 1, plan
+    for line in plan.splitlines():
+        if "Filter" in line:
+            assert "from_json(" not in line, line
