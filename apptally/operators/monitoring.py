@@ -14,6 +14,7 @@ from apptally.operators.ranking import GEO_TOP_K, global_top
 from apptally.functions.maps import same_stats
 from apptally.operators.ordered import previous_row, running_sum
 from apptally.operators.stores import STORES, distinct_writes
+from apptally.session import checkpoint_root
 
 BATCH_BUCKET = 1 << 16   # write batches per range when walking a store's history
 
@@ -95,7 +96,7 @@ def store_growth(writes: DataFrame, batch_bucket: int = BATCH_BUCKET) -> DataFra
     holds once the batch is applied (a store never drops an app). Both the
     per-app history and the per-store running total are walked in ranges of
     batch ids, so neither a busy app nor a long-lived store is sorted whole
-    in one task.
+    in one task. The per-batch counts are checkpointed (a job runs on call).
     """
     bucket = F.floor(F.col("batch_id") / F.lit(batch_bucket))
     p = previous_row(distinct_writes(writes), ["store", "appId"], ["batch_id"], bucket,
@@ -106,6 +107,10 @@ def store_growth(writes: DataFrame, batch_bucket: int = BATCH_BUCKET) -> DataFra
         F.count(F.lit(1)).alias("documents_written"),
         F.count_if(changed).alias("documents_changed"),
         F.count_if(first).alias("new_apps"))
+    # One row per batch and store: saved below the shared checkpoint folder so
+    # the running total reads it instead of walking the app histories again.
+    checkpoint_root(writes.sparkSession)
+    per = per.checkpoint(eager=True)
     grown = running_sum(per, ["store"], ["batch_id"], bucket, "new_apps", "apps_stored")
     return grown.select("batch_id", "store", "documents_written", "documents_changed",
                         "new_apps", "apps_stored")
