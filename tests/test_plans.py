@@ -70,3 +70,9 @@ def test_payload_parsed_once(spark, base, name):
     for line in plan.splitlines():
         if "Filter" in line:
             assert "from_json(" not in line, line
+
+
+@pytest.mark.parametrize("name", ["feed_import", "envelope_validation"])
+def test_envelope_body_parsed_once(spark, base, name):
+    plan = _plan(catalog.run(spark, name, base))
+    assert plan.count("parseJson(") == 1, plan
