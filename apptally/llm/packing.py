@@ -15,6 +15,7 @@ import os
 import zlib
 from collections.abc import Iterable
 from functools import lru_cache
+from unicodedata import is_normalized
 
 import numpy as np
 import pandas as pd
@@ -22,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.functions import arrow_udf
 
+from apptally.llm.bpe import byte_letters
 from apptally.llm.tables import cut, utf8
 
 BLOCK = 8_192          # pieces a block should hold
@@ -29,15 +31,18 @@ ISLANDS = 2
 EPOCHS = 2
 POPULATION = 6
 GENERATIONS = 24
-CACHED_WORDS = 1 << 20  # encoded words a Python worker remembers
+CACHED_WORDS = 1 << 18  # words a Python worker encodes before it forgets those unused since
 
 _PIECES = "array<struct<piece:int,start:long,length:long,ids_crc32:long>>"
 
 
 class WordEncoder:
-    """Token ids of texts, encoding each distinct word once.
+    """Token ids of texts, encoding each distinct word once while it is remembered.
 
-    Right for tokenizers that drop white space and never join words across it.
+    Right for tokenizers that drop white space and case and never join words
+    across white space. A plain lower-case word, with or without a stop or comma,
+    goes straight to the tokenizer's model; its normalizer and splitter, which
+    cost several times as much, see only the rest.
     """
 
     def __init__(self, path: str):
@@ -46,20 +51,32 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.known: dict[bytes, bytes] = {}
+        self.letters = {b: letter for letter, b in byte_letters().items()}
+        self.marks = {m: self._by_library(m) for m in ".,"}
+        self.recent: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
+
+    def _by_library(self, word: str) -> list[int]:
+        return self.tokenizer.encode(word, add_special_tokens=False).ids
+
+    def _ids(self, word: str) -> list[int]:
+        mark = self.marks.get(word[-1], [])
+        core = word[:-1] if mark else word
+        if core.isalpha() and core == core.lower() and is_normalized("NFC", core):
+            return [t.id for t in self.tokenizer.model.tokenize(core.encode().decode("latin-1").translate(self.letters))] + mark
+        return self._by_library(word)
 
     def encode(self, texts: list[bytes | None]) -> Iterable[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
         for text in texts:
-            words = (text or b"").split()
-            if len(self.known) > CACHED_WORDS:
-                self.known.clear()
-            new = list(set(words).difference(self.known))
-            if new:
-                found = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in new],
-                                                         add_special_tokens=False)
-                self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, found))
-            yield b"".join(map(self.known.__getitem__, words))
+            text = text or b""
+            # special tokens are case-sensitive
+            words = (text if b"<|" in text else text.lower()).split()
+            if len(self.recent) > CACHED_WORDS:
+                self.recent, self.older = {}, self.recent
+            for w in set(words).difference(self.recent):
+                self.recent[w] = self.older.get(w) or np.array(self._ids(w.decode("utf-8", "replace")), "<u4").tobytes()
+            yield b"".join(map(self.recent.__getitem__, words))
 
 
 @lru_cache(maxsize=1)

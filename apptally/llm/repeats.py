@@ -26,18 +26,18 @@ from pyspark.sql.types import BinaryType, LongType, StringType, StructField, Str
 
 from apptally.llm.tables import cut, utf8
 
-SHARD_BYTES = 1 << 20         # text that one suffix array should hold
+SHARD_BYTES = 1 << 19         # text that one suffix array should hold
 ANCHOR_TEXTS = 1_000          # distinct texts of an anchor that a shard takes
-WINDOWS_PER_BUCKET = 1 << 20  # windows of larger anchors that are compared at once
+WINDOWS_PER_BUCKET = 1 << 19  # windows of larger anchors that are compared at once
 MAX_SUFFIXES = 3_000_000      # keeps three ranks within 63 bits
 
-_STEP = 1 << 19
-_PLACE = np.uint64((1 << 21) - 1)
+_STEP = 1 << 17
+_PLACE = np.uint64((1 << 19) - 1)
 _BASE = 0x9E3779B97F4A7C15
 
 
 def _powers(base: int) -> np.ndarray:
-    factors = np.full((1 << 21) + 1, base, np.uint64)
+    factors = np.full((1 << 19) + 1, base, np.uint64)
     factors[0] = 1
     return np.cumprod(factors)
 
