@@ -59,10 +59,22 @@ def exact_field_set(text: str | Column) -> Column:
     return (F.size(F.array_except(keys, five)) == 0) & (F.size(F.array_except(five, keys)) == 0)
 
 
+def whole_json(text: str | Column) -> Column:
+    """The JSON value that the whole text is, or null.
+
+    The parser stops after the first value, so text that follows it is found by
+    parsing the text as an object's only field and as an array's only element:
+    no rest fits into both.
+    """
+    t = F.col(text) if isinstance(text, str) else text
+    field = F.try_parse_json(F.concat(F.lit('{"v": '), t, F.lit("}")))
+    element = F.try_parse_json(F.concat(F.lit("["), t, F.lit("]")))
+    return F.when(element.isNotNull(), F.variant_get(field, "$.v", "variant"))
+
+
 def is_json_non_object(text: str | Column) -> Column:
     """True when the text is a valid JSON value that is not an object."""
-    t = F.col(text) if isinstance(text, str) else text
-    v = F.try_parse_json(t)
+    v = whole_json(text)
     return v.isNotNull() & ~F.schema_of_variant(v).startswith("OBJECT")
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from apptally.functions.windows import DEFAULT_WINDOW_SECONDS, flatten_window, window_of
-from apptally.operators.dimensions import bounded_broadcast, country_lookup
+from apptally.operators.dimensions import country_lookup
 from apptally.operators.events import TOTAL_KEY, counted_events
 
 # Measures of the stacked count and the store each one feeds.
@@ -27,7 +27,7 @@ def _count(keyed: DataFrame, keys: list[str], size: float, slide: float | None,
 def installs_by(events: DataFrame, dim: str, size: float = DEFAULT_WINDOW_SECONDS,
                 counted: bool = False) -> DataFrame:
     """Events per window, app and non-null ``dim`` value; values compare exactly."""
-    ev = events if counted else counted_events(events)
+    ev = events if counted else counted_events(events, dim)
     return _count(ev.where(F.col(dim).isNotNull()), ["appId", dim], size, None)
 
 
@@ -68,7 +68,7 @@ def stack_measures(events: DataFrame) -> DataFrame:
 def stacked_window_counts(events: DataFrame, size: float = DEFAULT_WINDOW_SECONDS,
                           counted: bool = False) -> DataFrame:
     """All three measures in one aggregation: one scan, one shuffle."""
-    ev = events if counted else counted_events(events)
+    ev = events if counted else counted_events(events, "country", "deviceType")
     out = _count(stack_measures(ev), ["measure", "appId", "key"], size, None)
     return out.select("window_start", "window_end", "measure", "appId", "key", "n")
 
@@ -79,7 +79,7 @@ def count_reconciliation(events: DataFrame, size: float = DEFAULT_WINDOW_SECONDS
     by_country + no_country = total and by_device + no_device = total hold in
     every row; one aggregation computes all five numbers.
     """
-    ev = counted_events(events)
+    ev = counted_events(events, "country", "deviceType")
     out = ev.groupBy(window_of("ts", size).alias("window"), "appId").agg(
         F.count(F.lit(1)).alias("total"),
         F.count("country").alias("by_country"),
@@ -96,13 +96,13 @@ def installs_by_continent(events: DataFrame, countries: DataFrame,
     """Events per window, app and continent of the exactly matching country code.
 
     Counts are taken per country first, so the lookup joins aggregated rows,
-    not events; the country table is a fixed-size dimension and is broadcast.
+    not events; Spark broadcasts the country table while it is small.
     A null or unknown country forms the null-continent group.
     """
-    ev = counted_events(events)
+    ev = counted_events(events, "country")
     per_country = ev.groupBy(window_of("ts", size).alias("window"), "appId", "country").agg(
         F.count(F.lit(1)).alias("n"))
     dim = country_lookup(countries).select(F.col("code").alias("country"), "continent")
-    joined = per_country.join(bounded_broadcast(dim), "country", "left")
+    joined = per_country.join(dim, "country", "left")
     out = joined.groupBy("window", "appId", "continent").agg(F.sum("n").alias("n"))
     return flatten_window(out).select("window_start", "window_end", "appId", "continent", "n")

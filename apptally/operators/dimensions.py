@@ -5,20 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The country table holds one row per ISO country code (a few hundred at
-# most). Above this many rows the lookup falls back to a shuffle join.
-MAX_BROADCAST_ROWS = 100_000
-
-
-def bounded_broadcast(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Broadcast ``dim`` only when its row count is within ``max_rows``.
-
-    Counting a dimension table is a cheap scan; the check keeps a dimension
-    that grows unexpectedly from being shipped to every executor.
-    """
-    n = dim.limit(max_rows + 1).count()
-    return F.broadcast(dim) if n <= max_rows else dim
-
 
 def country_lookup(countries: DataFrame) -> DataFrame:
     """code -> (name, continent), codes exact, null codes removed, one row per code."""

@@ -12,26 +12,26 @@ TOTAL_KEY = "installs"
 def event_dedup(events: DataFrame) -> DataFrame:
     """Keep each event id once; copies of one id are identical rows.
 
-    The shuffle is on ``event_id`` with a map-side partial de-duplication, so
-    a hot app spreads over all partitions.
+    Whole rows are compared by a hash aggregation with a partial step before
+    the shuffle, so neither copies nor a hot app gather in one task.
     """
-    return events.dropDuplicates(["event_id"])
+    return events.distinct()
 
 
-def counted_events(events: DataFrame) -> DataFrame:
-    """The events every count uses: each id once, app id present.
+def counted_events(events: DataFrame, *columns: str) -> DataFrame:
+    """The events every count uses: each id once, app id present; with ``columns`` beside ts and appId.
 
-    The app filter runs first; it is pushed to the Parquet scan, and copies of
-    an id agree on every column, so filtering before de-duplicating is exact.
+    The filter and the columns reach the Parquet scan; copies of an id agree on
+    every column, so both may come before de-duplicating.
     """
-    return event_dedup(events.where(F.col("appId").isNotNull()))
+    return event_dedup(events.where(F.col("appId").isNotNull()).select("event_id", "ts", "appId", *columns))
 
 
 def key_by_dimension(events: DataFrame, dim: str = "country") -> DataFrame:
     """One row per counted event whose ``dim`` is set: event_id, ts, appId, key."""
     if dim not in DIMENSIONS:
         raise ValueError(f"dim must be one of {DIMENSIONS}")
-    return (counted_events(events)
+    return (counted_events(events, dim)
             .where(F.col(dim).isNotNull())
             .select("event_id", "ts", "appId", F.col(dim).alias("key")))
 

@@ -1,12 +1,10 @@
 """Approximate top-k of windowed pair counts with a deterministic error bound.
 
-Each task folds its rows of a window into a Misra-Gries summary of at most m
-counters: local counts, minus the (m+1)-th largest count t, keeping the
-positive ones. Summaries of one window merge by adding counters and cutting
-again at the (m+1)-th largest sum T. Every cut removes at least (m+1) times
-its threshold from the total mass N, so the summed thresholds D satisfy
-D <= N / (m + 1), and every pair's true count c lies in [s, s + D] for its
-counter s. The estimate s + D therefore over-counts by at most N / (m + 1).
+Each task counts its rows of a window and keeps the m largest counts; t is the
+largest one it leaves out. The kept counts of a pair are added up, plus every
+task's t: where a task left the pair out it had at most t there. The estimate is
+never below the true count, and above it by at most the sum of all t. As m + 1
+pairs of a task have t rows or more, that sum is at most N / (m + 1).
 
 Only m counters per task and window cross the shuffle, however many distinct
 pairs a window holds, and the final cut per window is a group limit.
@@ -55,9 +53,9 @@ def _summarize(m: int):
         c["r"] = c.groupby("window_start", sort=False).cumcount()
         cut = c.loc[c["r"] == m].set_index("window_start")["v"]
         c["t"] = c["window_start"].map(cut).fillna(0).astype("int64")
-        kept = c.loc[c["v"] > c["t"]]
+        kept = c.loc[c["r"] < m]
         counters = pd.DataFrame({"window_start": kept["window_start"], "appId": kept["appId"],
-                                 "key": kept["key"], "cnt": kept["v"] - kept["t"],
+                                 "key": kept["key"], "cnt": kept["v"],
                                  "dec": 0, "events": 0})
         per = c.groupby("window_start", sort=False).agg(events=("v", "sum"), dec=("t", "first"))
         meta = pd.DataFrame({"window_start": per.index, "appId": None, "key": None, "cnt": 0,
@@ -72,7 +70,7 @@ def approx_top_pairs(events: DataFrame, dim: str, k: int,
                      error: float = ERROR_FRACTION) -> DataFrame:
     """Per window, at most k (appId, dim) pairs with estimates n_est, c <= n_est <= c + error * N."""
     m = max(k, math.ceil(1.0 / error))
-    rows = (counted_events(events).where(F.col(dim).isNotNull())
+    rows = (counted_events(events, dim).where(F.col(dim).isNotNull())
             .select(F.unix_micros(window_of("ts", size).start).alias("window_start"), "appId",
                     F.col(dim).alias("key")))
     summaries = rows.mapInPandas(_summarize(m), _SUMMARY)
@@ -81,13 +79,7 @@ def approx_top_pairs(events: DataFrame, dim: str, k: int,
     cuts = summaries.where(F.col("appId").isNull()).groupBy("window_start").agg(
         F.sum("dec").alias("local_dec"))
     w = Window.partitionBy("window_start").orderBy(F.desc("cnt"), "appId", "key")
-    ranked = merged.withColumn("r", F.row_number().over(w)).where(F.col("r") <= m + 1)
-    merge_cut = ranked.groupBy("window_start").agg(
-        F.max(F.when(F.col("r") == m + 1, F.col("cnt"))).alias("merge_dec"))
-    top = ranked.where(F.col("r") <= k).join(merge_cut, "window_start").join(cuts, "window_start")
-    merge_dec = F.coalesce(F.col("merge_dec"), F.lit(0))
-    kept = top.where(F.col("cnt") > merge_dec)
-    # counter after the merge cut (cnt - T) plus all cuts (local + T)
+    kept = merged.withColumn("r", F.row_number().over(w)).where(F.col("r") <= k).join(cuts, "window_start")
     n_est = F.col("cnt") + F.coalesce(F.col("local_dec"), F.lit(0))
     size_s = float(size)
     size_us = int(round(size_s * 1_000_000))

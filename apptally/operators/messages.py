@@ -28,7 +28,7 @@ def message_payload(messages: DataFrame) -> DataFrame:
 
 def message_dedup(messages: DataFrame) -> DataFrame:
     """Each broker record once; equal payloads at other offsets stay."""
-    return messages.dropDuplicates(RECORD_ID)
+    return messages.distinct()
 
 
 def classify(messages: DataFrame, strict: bool = False) -> DataFrame:
@@ -68,7 +68,7 @@ def parse_events(messages: DataFrame, strict: bool = False) -> DataFrame:
     """Each distinct record as a typed event with ``ok``; bad payloads give null fields."""
     return (classify(messages, strict)
             .select("topic", "partition", "offset", "ts", "ok", *EVENT_FIELDS)
-            .dropDuplicates(RECORD_ID)
+            .distinct()
             .select("partition", "offset", "ts", "ok", *EVENT_FIELDS))
 
 
@@ -76,7 +76,7 @@ def drop_malformed(messages: DataFrame) -> DataFrame:
     """Records whose payload parsed into an event with an app id (empty app ids kept)."""
     return (classify(messages).where(F.col("reason").isNull())
             .select("topic", "partition", "offset", "ts", *EVENT_FIELDS)
-            .dropDuplicates(RECORD_ID)
+            .distinct()
             .select("partition", "offset", "ts", *EVENT_FIELDS))
 
 
@@ -84,7 +84,7 @@ def message_quarantine(messages: DataFrame) -> DataFrame:
     """Every distinct unusable record with its reason and payload text."""
     return (classify(messages).where(F.col("reason").isNotNull())
             .select("topic", "partition", "offset", "ts", "reason", "payload")
-            .dropDuplicates(RECORD_ID)
+            .distinct()
             .select("partition", "offset", "ts", "reason", "payload"))
 
 
@@ -92,7 +92,7 @@ def parse_outcome_report(messages: DataFrame) -> DataFrame:
     """Distinct records per partition and outcome ('event' or the quarantine reason)."""
     outcome = F.coalesce(F.col("reason"), F.lit("event"))
     c = (classify(messages).select("topic", "partition", "offset", outcome.alias("outcome"))
-         .dropDuplicates(RECORD_ID))
+         .distinct())
     return c.groupBy("partition", "outcome").agg(F.count(F.lit(1)).alias("n"))
 
 
@@ -112,7 +112,7 @@ def late_messages(messages: DataFrame, allowance: float = 10.0,
     seen is a running max per broker partition; it is computed over offset
     ranges so one partition is never sorted whole in one task.
     """
-    d = message_dedup(messages).select("topic", "partition", "offset", "timestamp")
+    d = messages.select("topic", "partition", "offset", "timestamp").distinct()
     d = prefix_max_before(d, ["topic", "partition"], ["offset"],
                           F.floor(F.col("offset") / F.lit(offset_bucket)), "timestamp", "seen")
     allowance_ms = int(round(allowance * 1000))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from apptally.functions.windows import DEFAULT_WINDOW_SECONDS, flatten_window, window_of
 from apptally.operators.counts import installs_by
-from apptally.operators.dimensions import bounded_broadcast, country_lookup
+from apptally.operators.dimensions import country_lookup
 from apptally.operators.events import counted_events
 from apptally.operators.ranking import GEO_TOP_K, global_top
 from apptally.functions.maps import same_stats
@@ -41,12 +41,12 @@ def stale_store_rows(current: DataFrame, behind: int = 5,
 def map_coverage(events: DataFrame, countries: DataFrame,
                  size: float = DEFAULT_WINDOW_SECONDS) -> DataFrame:
     """Per window: events with a country, how many the map can draw, and the share."""
-    ev = counted_events(events).where(F.col("country").isNotNull())
+    ev = counted_events(events, "country").where(F.col("country").isNotNull())
     per = ev.groupBy(window_of("ts", size).alias("window"), "country").agg(
         F.count(F.lit(1)).alias("n"))
     codes = country_lookup(countries).select(F.col("code").alias("country"),
                                              F.lit(True).alias("known"))
-    joined = per.join(bounded_broadcast(codes), "country", "left")
+    joined = per.join(codes, "country", "left")
     out = joined.groupBy("window").agg(
         F.sum("n").alias("with_country"),
         F.sum(F.when(F.col("known"), F.col("n")).otherwise(0)).alias("mapped"))
@@ -79,7 +79,7 @@ def window_rollup(window_counts: DataFrame, size: float = 60.0) -> DataFrame:
     that counts. The kept counts are summed per coarse window, measure, app
     and key; both steps are partial aggregations.
     """
-    t = window_counts.dropDuplicates(["seq"]).where(F.col("key").isNotNull())
+    t = window_counts.distinct().where(F.col("key").isNotNull())
     last = t.groupBy("measure", "window_start", "appId", "key").agg(
         F.max_by("n", F.struct("emitted_at", "seq")).alias("n"))
     out = last.groupBy(window_of("window_start", size).alias("window"), "measure", "appId",

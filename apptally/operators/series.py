@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from apptally.functions.maps import total_of
-from apptally.operators.dimensions import bounded_broadcast, country_lookup
+from apptally.operators.dimensions import country_lookup
 
 
 def geo_points(current: DataFrame) -> DataFrame:
@@ -31,7 +31,7 @@ def install_counter(current: DataFrame) -> DataFrame:
 def geo_enrich(points: DataFrame, countries: DataFrame) -> DataFrame:
     """Map points with country name and continent by exact code; unknown codes keep their point."""
     dim = country_lookup(countries)
-    return (points.join(bounded_broadcast(dim), points["code"] == dim["code"], "left")
+    return (points.join(dim, points["code"] == dim["code"], "left")
             .select(points["appId"], points["code"], points["z"], dim["name"], dim["continent"]))
 
 

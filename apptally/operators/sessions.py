@@ -14,7 +14,7 @@ TIME_BUCKET_MS = 60_000  # tuples per time range when walking one app's tuples
 
 def late_window_counts(window_counts: DataFrame, allowance: float = 5.0) -> DataFrame:
     """Tuples that reached the sink more than ``allowance`` seconds after their window closed."""
-    t = window_counts.dropDuplicates(["seq"])
+    t = window_counts.distinct()
     delay_us = F.unix_micros("emitted_at") - F.unix_micros("window_end")
     return (t.where(delay_us > F.lit(int(round(allowance * 1_000_000))))
             .select("seq", "measure", "appId", "window_end", "emitted_at",
@@ -31,7 +31,7 @@ def gap_sessions(window_counts: DataFrame, gap_ms: int = GAP_MS,
     are found per time range, so a busy app is never sorted whole in one task.
     """
     keys = ["measure", "appId"]
-    t = (window_counts.dropDuplicates(["seq"]).where(F.col("key").isNotNull())
+    t = (window_counts.distinct().where(F.col("key").isNotNull())
          .select("measure", "appId", "key", "n", "seq", "emitted_at"))
     bucket = F.floor(F.unix_millis("emitted_at") / F.lit(time_bucket_ms))
     p = previous_row(t, keys, ["emitted_at", "seq"], bucket, ["emitted_at"])

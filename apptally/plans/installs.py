@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from apptally.functions.windows import DEFAULT_WINDOW_SECONDS
 from apptally.operators import counts, documents, events, heavy_hitters, monitoring, ranking
-from apptally.operators.dimensions import bounded_broadcast, country_lookup
+from apptally.operators.dimensions import country_lookup
 from apptally.sources.tables import read_table
 
 
@@ -121,10 +121,10 @@ def device_share(spark: SparkSession, base_dir: str,
 
 def unmatched_country_codes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Country values of events that no country code matches exactly, with event and app counts."""
-    ev = events.counted_events(_events(spark, base_dir)).where(F.col("country").isNotNull())
+    ev = events.counted_events(_events(spark, base_dir), "country").where(F.col("country").isNotNull())
     codes = country_lookup(read_table(spark, base_dir, "countries")).select(
         F.col("code").alias("country"))
-    per_app = (ev.join(bounded_broadcast(codes), "country", "left_anti")
+    per_app = (ev.join(codes, "country", "left_anti")
                .groupBy("country", "appId").agg(F.count(F.lit(1)).alias("events")))
     return per_app.groupBy("country").agg(F.sum("events").alias("events"),
                                           F.count(F.lit(1)).alias("apps"))

@@ -33,19 +33,21 @@ def _app(spark, base_dir, app):
 def store_upsert(spark: SparkSession, base_dir: str, store_root: str | None = None) -> DataFrame:
     """Every store's current row per app after applying the write log.
 
-    Each store is also written as a complete snapshot below ``store_root``
-    (default: a new folder below the checkpoint root), versioned by the
-    newest write batch, so applying the same log again writes nothing.
-    Returns the stored rows with the batch id of each app's latest write.
+    The rows are merged into the keyed stores below ``store_root`` (default: a
+    new folder below the checkpoint root): each app in the log gets its latest
+    document, other apps keep theirs. Applying the same log again changes
+    nothing, and consecutive parts of a log give what the whole log gives.
+    Returns the log's latest rows with the batch id of each app's latest write.
     """
-    writes = _writes(spark, base_dir)
-    current = stores.store_upsert(writes)
-    ks = KeyedStores(spark, store_root or scratch_path(spark, "store_upsert"))
-    top = writes.agg(F.max("batch_id")).first()[0]
-    if top is not None:
-        for name in [r.store for r in current.select("store").distinct().collect()]:
-            ks.write_snapshot(name, current.where(F.col("store") == name), int(top))
-    return current
+    root = store_root or scratch_path(spark, "store_upsert")
+    out = scratch_path(spark, "latest_writes")
+    latest = stores.store_upsert(_writes(spark, base_dir))
+    latest.write.parquet(out)
+    written = spark.read.schema(latest.schema).parquet(out)
+    ks = KeyedStores(spark, root)
+    for r in written.groupBy("store").agg(F.max("batch_id").alias("newest")).collect():
+        ks.upsert(r.store, written.where(F.col("store") == r.store), r.newest, "write log")
+    return written
 
 
 def store_snapshot(spark: SparkSession, base_dir: str, store: str = "geo_stats",
@@ -190,7 +192,7 @@ def feed_route(spark: SparkSession, base_dir: str, out_path: str | None = None)
     (``type=geo``, ``type=total``, ``type=devices`` below ``out_path``) and read back."""
     out = out_path or scratch_path(spark, "feed_route")
     feed.write_routes(feed.feed_route(feed.feed_import(_envelopes(spark, base_dir))), out)
-    return spark.read.parquet(out).select("seq", "type", "appId", "stats")
+    return feed.read_routes(spark, out)
 
 
 def envelope_validation(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -41,10 +41,7 @@ class DropReportWriter:
         upto = batch_id - self.lag
         if upto < 0:
             return 0
-        try:
-            clock = self.spark.read.parquet(self.clock_path)
-        except Exception:
-            return 0
+        clock = self.spark.read.schema("max_us bigint, batch int").parquet(self.clock_path)
         hi = clock.where(F.col("batch") <= upto).agg(F.max("max_us")).first()[0]
         return max(0, hi - self.allowance_us) if hi is not None else 0
 
@@ -88,4 +85,7 @@ def start_watermark_drop_report(spark: SparkSession, messages: DataFrame, out_pa
 
 
 def read_report(spark: SparkSession, out_path: str) -> DataFrame:
-    return spark.read.parquet(out_path).drop("batch")
+    """The report; no rows when nothing was late."""
+    schema = ("batch_id bigint, window_start timestamp, window_end timestamp, dropped_events bigint, "
+              "dropped_records bigint, watermark_us bigint")
+    return spark.read.schema(schema).parquet(out_path).drop("batch")

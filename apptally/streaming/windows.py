@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from apptally.functions.windows import DEFAULT_WINDOW_SECONDS
 from apptally.operators.counts import installs_by, stacked_window_counts
 from apptally.operators.ranking import GEO_TOP_K, global_top
-from apptally.streaming.common import clocked_events, with_trigger
+from apptally.streaming.common import clocked_events, job_id, with_trigger
 from apptally.streaming.live import DEFAULT_ALLOWANCE
 
 
@@ -31,19 +31,26 @@ def start_stream_windows(events: DataFrame, out_path: str, checkpoint: str,
 class RankedWindowWriter:
     """foreachBatch handler ranking each closed window and appending it once.
 
-    A batch writes the folder ``batch=<id>`` in dynamic-overwrite mode, so a
-    re-delivered batch replaces its own output instead of adding to it.
+    A batch writes the folder ``job=<id>/batch=<number>`` in dynamic-overwrite
+    mode, so a re-delivered batch replaces its own output and nothing else.
     """
 
-    def __init__(self, out_path: str, dim: str, k: int):
+    def __init__(self, out_path: str, checkpoint: str, dim: str, k: int):
         self.out_path = out_path
+        self.checkpoint = checkpoint
         self.dim = dim
         self.k = k
 
     def __call__(self, counts: DataFrame, batch_id: int) -> None:
-        ranked = global_top(counts, self.dim, self.k).withColumn("batch", F.lit(batch_id))
+        ranked = global_top(counts, self.dim, self.k).withColumns(
+            {"job": F.lit(job_id(counts.sparkSession, self.checkpoint)), "batch": F.lit(batch_id)})
         (ranked.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch").parquet(self.out_path))
+         .partitionBy("job", "batch").parquet(self.out_path))
+
+
+def read_ranked_windows(spark: SparkSession, out_path: str) -> DataFrame:
+    """The ranked windows without the columns that tell batches apart."""
+    return spark.read.parquet(out_path).drop("job", "batch")
 
 
 def start_stream_top_countries(events: DataFrame, out_path: str, checkpoint: str,
@@ -58,6 +65,6 @@ def start_stream_top_countries(events: DataFrame, out_path: str, checkpoint: str
     """
     counts = installs_by(clocked_events(events, allowance), "country", size, counted=True)
     w = (counts.writeStream.outputMode("append")
-         .foreachBatch(RankedWindowWriter(out_path, "country", k))
+         .foreachBatch(RankedWindowWriter(out_path, checkpoint, "country", k))
          .option("checkpointLocation", checkpoint))
     return with_trigger(w, available_now, every).start()

@@ -124,13 +124,27 @@ def test_last_write_overwrites(spark):
     assert got == {"a": {"US": 1, "DE": 2, "IL": 4}, "b": {"FR": 1}}
 
 
-def test_dashboard_sample_shares(spark):
-    # the five device counts of the dashboard's placeholder pie
+def test_pie_shares(spark):
     current = spark.createDataFrame(
-        [("device_stats", "com.lock.app",
-          {"GT-I9300": 143, "GT-I9500": 83, "SM-G530H": 102, "iPad": 457, "iPhone": 991}, None)],
+        [("device_stats", "com.example.notes", {"Pixel 8": 120, "iPad": 300, "iPhone": 180}, None)],
         "store string, appId string, stats map<string,bigint>, window_end timestamp")
     from apptally.operators.series import device_pie_series
     got = {r.name: round(r.share, 2) for r in device_pie_series(current).collect()}
-    assert got == {"GT-I9300": 8.05, "GT-I9500": 4.67, "SM-G530H": 5.74, "iPad": 25.73,
-                   "iPhone": 55.8}
+    assert got == {"Pixel 8": 20.0, "iPad": 50.0, "iPhone": 30.0}
+
+
+def test_changed_keys(spark):
+    log = spark.createDataFrame(
+        [(1, "geo_stats", "a", {"US": 1, "DE": 2}, at(0)), (2, "geo_stats", "a", {"US": 3, "FR": 1}, at(2000)),
+         (3, "geo_stats", "a", None, at(4000))], SCHEMAS["stats_writes"])
+    got = sorted((r.batch_id, r.key, r.old_n, r.new_n) for r in feed.change_entries(feed.change_feed(log)).collect())
+    assert got == [(1, "DE", None, 2), (1, "US", None, 1), (2, "DE", 2, None), (2, "FR", None, 1), (2, "US", 1, 3),
+                   (3, "FR", 1, None), (3, "US", 3, None)]
+
+
+def test_flat_window_fills_the_approximate_ranking(spark):
+    from apptally.operators.heavy_hitters import approx_top_pairs
+
+    rows = [(1, f"app{i}", "US", "phone") for i in range(2500)]
+    got = approx_top_pairs(events_df(spark, rows), "country", 100).collect()
+    assert len(got) == 100 and all(1 <= r.n_est <= 1 + 0.001 * len(rows) for r in got)

@@ -73,6 +73,12 @@ def test_payload_parsed_once(spark, base, name):
 
 
 @pytest.mark.parametrize("name", ["feed_import", "envelope_validation"])
-def test_envelope_body_parsed_once(spark, base, name):
+def test_envelope_body_parsed_before_its_checks(spark, base, name):
+    """Once as a field and once as an element, which together reject text after the object."""
     plan = _plan(catalog.run(spark, name, base))
-    assert plan.count("parseJson(") == 1, plan
+    assert plan.count("parseJson(") == 2, plan
+
+
+@pytest.mark.parametrize("name", ["installs_by_country", "total_installs", "stacked_window_counts", "count_reconciliation"])
+def test_events_are_deduplicated_by_hashing(spark, base, name):
+    assert "SortAggregate" not in _plan(catalog.run(spark, name, base))

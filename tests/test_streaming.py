@@ -72,9 +72,7 @@ def _stores(spark, root):
 
 
 class CrashOnce(live.StoreWriter):
-    def __init__(self, stores, crash_batch):
-        super().__init__(stores)
-        self.crash_batch, self.crashed, self.batch = crash_batch, False, None
+    crash_batch, crashed = 1, False
 
     def __call__(self, c, batch_id):
         self.batch = batch_id
@@ -100,7 +98,7 @@ def test_ranked_job_survives_restarts(spark, tmp):
     # stopped after each file, crashed once inside a batch
     land2 = f"{tmp}/b/land"
 
-    def start(reset, writer=None):
+    def start(reset, writer=live.StoreWriter):
         return live.start_ranked_install_stream(
             spark, read_stream(spark, land2, "install_messages", 1), f"{tmp}/b/stores",
             f"{tmp}/b/ck", 5, reset=reset, available_now=True, writer=writer)
@@ -109,7 +107,7 @@ def test_ranked_job_survives_restarts(spark, tmp):
     _finish(start(True))
     _land(msgs.where("offset >= 5"), land2)
     _land(msgs.where("offset >= 8"), land2)       # a consumer replay
-    q = start(False, CrashOnce(KeyedStores(spark, f"{tmp}/b/stores"), crash_batch=1))
+    q = start(False, CrashOnce)
     q.awaitTermination() if q.exception() is None else None
     _finish(start(False))
     _land(_closing_message(spark, 60_000, 100), land2)
@@ -197,7 +195,7 @@ def test_ingest_lands_each_record_once(spark, tmp):
     _finish(start())
     ev = ingest.read_events(spark, f"{tmp}/events")
     assert ev.count() == len(GOLDEN) and ev.select("offset").distinct().count() == len(GOLDEN)
-    q = spark.read.parquet(f"{tmp}/quarantine").collect()
+    q = ingest.read_quarantine(spark, f"{tmp}/quarantine").collect()
     assert [(r.offset, r.reason) for r in q] == [(50, "invalid_json")]
 
 
@@ -331,6 +329,6 @@ def test_stream_top_k_independent_of_batch_boundaries(spark, tmp):
     _finish(windows.start_stream_top_countries(read_stream(spark, land, "install_events", 1),
                                                f"{tmp}/out", f"{tmp}/ck", allowance=5, k=3,
                                                available_now=True))
-    got = sorted(map(tuple, spark.read.parquet(f"{tmp}/out").drop("batch").collect()))
+    got = sorted(map(tuple, windows.read_ranked_windows(spark, f"{tmp}/out").collect()))
     want = sorted(map(tuple, ranking.global_top(counts.installs_by_country(ev), "country", 3).collect()))
     assert got == want
