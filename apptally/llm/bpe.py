@@ -20,6 +20,8 @@ import regex
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.functions import arrow_udf
 
+from apptally.llm.tables import each
+
 CACHED_WORDS = 1 << 19  # encoded words a Python worker remembers
 
 _SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -204,8 +206,8 @@ def encoder(path: str):
     """Column function: a text's token ids as little-endian unsigned 32-bit integers; null encodes as empty."""
     @arrow_udf("binary")
     def encode(texts: pa.Array) -> pa.Array:
-        bpe, texts = load(path), texts.to_pylist()
-        return pa.array([x for k in range(0, len(texts), 256) for x in bpe.encode(texts[k:k + 256])], pa.binary())
+        bpe = load(path)
+        return pa.array((x for k in range(0, len(texts), 256) for x in bpe.encode(texts.slice(k, 256).to_pylist())), pa.binary())
     return encode
 
 
@@ -214,7 +216,7 @@ def decoder(path: str):
     """Column function: the text of such token ids."""
     @arrow_udf("string")
     def decode(ids: pa.Array) -> pa.Array:
-        return pa.array([load(path).decode(x or b"") for x in ids.to_pylist()], pa.string())
+        return pa.array((load(path).decode(x or b"") for x in each(ids)), pa.string())
     return decode
 
 

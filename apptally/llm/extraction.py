@@ -22,6 +22,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.functions import arrow_udf
 
+from apptally.llm.tables import each
+
 TRAINING_PAGES = 400
 TRAINING_PAGE_BYTES = 50_000   # longer pages are not used for training
 
@@ -172,7 +174,7 @@ def main_text(pages: DataFrame, html_col: str = "html", keep_cols: tuple[str, ..
 
     @arrow_udf("string")
     def extract(column: pa.Array) -> pa.Array:
-        return pa.array(map(scores.extract, column.to_pylist()), pa.string())
+        return pa.array(map(scores.extract, each(column)), pa.string())
 
     return pages.select(*keep_cols, extract(F.col(html_col)).alias("_text")).select(
         *keep_cols, F.col("_text").alias("text"), F.char_length("_text").cast("long").alias("n_chars"))

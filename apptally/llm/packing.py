@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.functions import arrow_udf
 
 from apptally.llm.bpe import byte_letters
-from apptally.llm.tables import cut, utf8
+from apptally.llm.tables import cut, each, utf8
 
 BLOCK = 8_192          # pieces a block should hold
 ISLANDS = 2
@@ -66,7 +66,7 @@ class WordEncoder:
             return [t.id for t in self.tokenizer.model.tokenize(core.encode().decode("latin-1").translate(self.letters))] + mark
         return self._by_library(word)
 
-    def encode(self, texts: list[bytes | None]) -> Iterable[bytes]:
+    def encode(self, texts: Iterable[bytes | None]) -> Iterable[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
         for text in texts:
             text = text or b""
@@ -90,7 +90,7 @@ def _pieces(tokenizer: str, capacity: int, end_id: int):
     @arrow_udf(_PIECES)
     def of(texts: pa.Array) -> pa.Array:
         out = []
-        for ids in _encoder(tokenizer).encode(texts.to_pylist()):
+        for ids in _encoder(tokenizer).encode(each(texts)):
             ids += end
             n = len(ids) // 4
             out.append([{"piece": k, "start": s, "length": min(capacity, n - s),

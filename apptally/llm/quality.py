@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.functions import arrow_udf
 
 from apptally.llm.rules import Text, repeated_words
-from apptally.llm.tables import cut, utf8
+from apptally.llm.tables import cut, each, utf8
 from apptally.llm.toxicity import held_out, labelled_sample
 
 MAX_TRAINING_ROWS = 6_000
@@ -74,7 +74,7 @@ def train(texts: list[bytes | None], good: list[int]) -> np.ndarray:
 def _classifier(weights: np.ndarray):
     @arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        x = np.array([shape(t) for t in texts.to_pylist()] or np.zeros((0, 11)))
+        x = np.array([shape(t) for t in each(texts)] or np.zeros((0, 11)))
         return pa.array(1 / (1 + np.exp(-np.clip(_expand(x) @ weights, -12, 12))))
     return score
 

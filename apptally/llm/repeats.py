@@ -16,7 +16,7 @@ distinct texts than a shard may hold has its windows dealt out by their hash.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.functions import arrow_udf
 from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType
 
-from apptally.llm.tables import cut, utf8
+from apptally.llm.tables import cut, each, utf8
 
 SHARD_BYTES = 1 << 19         # text that one suffix array should hold
 ANCHOR_TEXTS = 1_000          # distinct texts of an anchor that a shard takes
@@ -97,7 +97,7 @@ def _lowest(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(backward[:n - width + 1], forward[width - 1:n])
 
 
-def _portions(texts: list[bytes | None], length: int) -> Iterator[list[tuple[int, int, bytes]]]:
+def _portions(texts: Iterable[bytes | None], length: int) -> Iterator[list[tuple[int, int, bytes]]]:
     """``(text, place, bytes)`` in portions of bounded size; long texts are cut so that no window is lost."""
     portion, size = [], 0
     for k, text in enumerate(texts):
@@ -111,7 +111,7 @@ def _portions(texts: list[bytes | None], length: int) -> Iterator[list[tuple[int
         yield portion
 
 
-def runs(texts: list[bytes | None], length: int) -> Iterator[tuple[np.ndarray, ...]]:
+def runs(texts: Iterable[bytes | None], length: int) -> Iterator[tuple[np.ndarray, ...]]:
     """Runs of windows with a common anchor: text number, anchor, hash of the run, first window, number of windows."""
     gram = max(1, length // 4)
     for portion in _portions(texts, length):
@@ -232,7 +232,7 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
     def find(batches):
         for batch in batches:
             docs = batch.column(0).to_numpy()
-            for owner, *columns in runs(batch.column(1).to_pylist(), length):
+            for owner, *columns in runs(each(batch.column(1)), length):
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in (docs[owner], *columns)], ["doc", "anchor", "whole", "first", "windows"])
 
     found = cut(texts.mapInArrow(find, "doc long, anchor long, whole long, first long, windows long"))
@@ -261,7 +261,7 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
 @arrow_udf(StructType([StructField("text", BinaryType()), StructField("n_removed", LongType()), StructField("n_spans", LongType())]))
 def _without(texts: pa.Array, spans: pa.Array) -> pa.Array:
     rows = []
-    for text, cuts in zip(texts.to_pylist(), spans.to_pylist()):
+    for text, cuts in zip(each(texts), each(spans)):
         kept, at, count, text = [], 0, 0, text or b""
         end = -1
         for low, high in sorted((c["from"], c["to"]) for c in cuts or ()):
@@ -277,7 +277,7 @@ def _without(texts: pa.Array, spans: pa.Array) -> pa.Array:
 @arrow_udf(StringType())
 def whole_characters(texts: pa.Array) -> pa.Array:
     """Bytes as text, without characters of which only a part is left."""
-    return pa.array((t and t.decode("utf-8", "ignore") for t in texts.to_pylist()), pa.string())
+    return pa.array((t and t.decode("utf-8", "ignore") for t in each(texts)), pa.string())
 
 
 def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 400,

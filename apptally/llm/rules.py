@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.functions import arrow_udf
 
-from apptally.llm.tables import utf8
+from apptally.llm.tables import each, utf8
 
 SAMPLE = 2_000            # texts on which the order of the rules is planned
 SYMBOLS = b"#*$%&|<>"
@@ -99,7 +99,7 @@ def plan(docs: DataFrame, text_col: str = "text", rules: dict[str, Callable[[Tex
     def trial(batches):
         for batch in batches:
             for name, rule in rules.items():
-                texts = [Text(t) for t in batch.column(0).to_pylist()]
+                texts = [Text(t) for t in each(batch.column(0))]
                 began = time.perf_counter()
                 rejected = sum(map(rule, texts))
                 yield pa.RecordBatch.from_pydict({"rule": [name], "rejected": [rejected],
@@ -125,7 +125,7 @@ def judge(docs: DataFrame, text_col: str = "text", keep_cols: tuple[str, ...] =
                "base_failed boolean, kept boolean")
     def verdict(texts: pa.Array) -> pa.Array:
         rows = []
-        for text in map(Text, texts.to_pylist()):
+        for text in map(Text, each(texts)):
             measures = measure(text)
             n, repeats = measures[0], measures[4]
             failed = n < 50 or 100 * repeats > 50 * n

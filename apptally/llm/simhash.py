@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.functions import arrow_udf
 
 from apptally.llm.components import connected_components
-from apptally.llm.tables import cut, utf8
+from apptally.llm.tables import cut, each, utf8
 
 SEED = 42
 SHARD_POINTS = 20_000     # fingerprints a shard should hold
@@ -57,7 +57,7 @@ def fingerprint(text: bytes | None, width: int) -> int:
 def _fingerprints(width: int):
     @arrow_udf("long")
     def of(texts: pa.Array) -> pa.Array:
-        prints = np.array([fingerprint(t, width) for t in texts.to_pylist()], dtype=np.uint64)
+        prints = np.array([fingerprint(t, width) for t in each(texts)], dtype=np.uint64)
         return pa.array(prints.view(np.int64))
     return of
 

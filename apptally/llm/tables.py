@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from apptally.session import checkpoint_root
@@ -16,6 +19,12 @@ def utf8(text: str | Column) -> Column:
     return (F.col(text) if isinstance(text, str) else text).cast("binary")
 
 
+def each(column: pa.Array) -> Iterator:
+    """Values of an Arrow column, turned into Python objects a few at a time."""
+    for k in range(0, len(column), 256):
+        yield from column.slice(k, 256).to_pylist()
+
+
 def cut(df: DataFrame) -> DataFrame:
     """Compute ``df`` now and keep it in the shared checkpoint folder.
 
