@@ -21,8 +21,8 @@ from apptally.llm.rules import Text, repeated_words
 from apptally.llm.tables import cut, each, utf8
 from apptally.llm.toxicity import held_out, labelled_sample
 
-MAX_TRAINING_ROWS = 6_000
-MAX_TRAINING_BYTES = 20_000_000
+MAX_TRAINING_ROWS = 4_000
+MAX_TRAINING_BYTES = 8_000_000
 BROADCAST_SITES = 20_000     # a site table up to this long goes to every task whole
 NO_SPREAD = 1e9              # prior strength, in documents, where sites differ by chance only
 LIKELY_GOOD = 0.5
