@@ -22,7 +22,8 @@ from pyspark.sql.functions import arrow_udf
 
 from apptally.llm.tables import each
 
-CACHED_WORDS = 1 << 19  # encoded words a Python worker remembers
+CACHED_WORDS = 1 << 18  # words a Python worker encodes before it forgets those unused since
+SHORT_WORD = 48         # bytes up to which a plain scan finds the next merge faster than a heap
 
 _SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 _WORD_BORDER = re.compile(r"(?<=\S) (?=\S)")
@@ -77,8 +78,13 @@ class ByteBpe:
         bytes_ = [i for token, i in vocab.items() if len(token) == 1 and token in letters]
         self.single = {self.octets[i]: i for i in bytes_}
         self.tokens = self.single | {self.octets[i]: int(i) for i in built[sound]}
-        self.longest = max(map(len, self.tokens))
+        # how long a token with given first bytes can be
+        self.reach: dict[bytes, int] = {}
+        for token in self.tokens:
+            self.reach[token[:3]] = max(len(token), self.reach.get(token[:3], 0))
+        # encoded chunks, by whether they follow a space: those used lately, and those used before
         self.known: tuple[dict[str, bytes], dict[str, bytes]] = {}, {}
+        self.older: tuple[dict[str, bytes], dict[str, bytes]] = {}, {}
 
     def _rank(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """Rank of the merge of each pair, or a number above all ranks."""
@@ -118,7 +124,7 @@ class ByteBpe:
         """Greedy longest match."""
         out, at, n = [], 0, len(word)
         while at < n:
-            end = min(n, at + self.longest)
+            end = min(n, at + self.reach.get(word[at:at + 3], 2))
             while (token := self.tokens.get(word[at:end])) is None:
                 end -= 1
             out.append(token)
@@ -129,6 +135,18 @@ class ByteBpe:
         """The exact encoding: the lowest-ranked merge first, the leftmost of equals."""
         ids = [self.single[word[k:k + 1]] for k in range(len(word))]
         n = len(ids)
+        if n <= SHORT_WORD:
+            find, none = self.merges.get, (_NEVER, 0)
+            found = [find(p, none) for p in zip(ids, ids[1:])]
+            while found and (best := min(found)) is not none:
+                k = found.index(best)
+                ids[k:k + 2] = best[1:]
+                del found[k]
+                if k:
+                    found[k - 1] = find((ids[k - 1], ids[k]), none)
+                if k < len(found):
+                    found[k] = find((ids[k], ids[k + 1]), none)
+            return ids
         after, before = list(range(1, n + 1)), list(range(-1, n - 1))
         heap = [(*self.merges[p], k, p) for k in range(n - 1) if (p := (ids[k], ids[k + 1])) in self.merges]
         heap = [(rank, k, made, p) for rank, made, k, p in heap]
@@ -159,14 +177,22 @@ class ByteBpe:
             out[k] = self.merge(words[k])
         return out
 
-    def _learn(self, chunks: set[tuple[bool, str]]) -> None:
-        """Encode chunks ``(follows a space, text)`` that are not remembered yet."""
-        chunks = [(s, c) for s, c in chunks if c not in self.known[s]]
-        split = [_SPLIT.findall(" " + c if s else c) for s, c in chunks]
+    def _learn(self, spaced: bool, chunks: set[str]) -> None:
+        """Remember the ids of chunks that are not among those used lately."""
+        known, older = self.known[spaced], self.older[spaced]
+        new = []
+        for c in chunks.difference(known):
+            if c in older:
+                known[c] = older[c]
+            else:
+                new.append(c)
+        lead = " " if spaced else ""
+        split = [[lead + c] if c.isalpha() else _SPLIT.findall(lead + c) for c in new]
         words = list({w for ws in split for w in ws})
-        ids = dict(zip(words, self.encode_words([w.encode("utf-8", "replace") for w in words])))
-        for (s, c), ws in zip(chunks, split):
-            self.known[s][c] = np.array([i for w in ws for i in ids[w]], "<u4").tobytes()
+        found = self.encode_words([w.encode("utf-8", "replace") for w in words])
+        ids = {w: b"".join([i.to_bytes(4, "little") for i in x]) for w, x in zip(words, found)}
+        for c, ws in zip(new, split):
+            known[c] = ids[ws[0]] if len(ws) == 1 else b"".join([ids[w] for w in ws])
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers.
@@ -175,8 +201,7 @@ class ByteBpe:
         and each distinct chunk is encoded once.
         """
         if sum(map(len, self.known)) > CACHED_WORDS:
-            for known in self.known:
-                known.clear()
+            self.known, self.older = ({}, {}), self.known
         parts = []
         for text in texts:
             row = []
@@ -187,7 +212,8 @@ class ByteBpe:
                     row.append(_WORD_BORDER.split(part) if _ODD_SPACE.search(part) else part.split(" "))
             parts.append(row)
         chunks = [p for row in parts for p in row if isinstance(p, list)]
-        self._learn({(False, p[0]) for p in chunks} | {(True, c) for c in set().union(*(p[1:] for p in chunks))})
+        self._learn(False, {p[0] for p in chunks})
+        self._learn(True, set().union(*(p[1:] for p in chunks)))
         first, later = self.known
         return [b"".join(p.to_bytes(4, "little") if isinstance(p, int)
                          else first[p[0]] + b"".join(map(later.__getitem__, p[1:])) for p in row) for row in parts]
