@@ -20,7 +20,7 @@ import regex
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.functions import arrow_udf
 
-from apptally.llm.tables import each
+from apptally.llm.tables import each, in_small_batches
 
 CACHED_WORDS = 1 << 18  # words a Python worker encodes before it forgets those unused since
 SHORT_WORD = 48         # bytes up to which a plain scan finds the next merge faster than a heap
@@ -251,7 +251,7 @@ def round_trip(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col
 
     Null texts count as empty; every row is encoded by itself, repeated ones too.
     """
-    ids = docs.select(F.col(id_col), encoder(tokenizer)(F.col(text_col)).alias("_ids"))
+    ids = in_small_batches(docs).select(F.col(id_col), encoder(tokenizer)(F.col(text_col)).alias("_ids"))
     return ids.select(id_col, (F.octet_length("_ids") / 4).cast("long").alias("n_tokens"),
                       F.sha2("_ids", 256).alias("ids_sha256"),
                       F.sha2(decoder(tokenizer)("_ids").cast("binary"), 256).alias("decoded_sha256"))

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.functions import arrow_udf
 
-from apptally.llm.tables import each
+from apptally.llm.tables import each, in_small_batches
 
 TRAINING_PAGES = 400
 TRAINING_PAGE_BYTES = 50_000   # longer pages are not used for training
@@ -168,7 +168,7 @@ def main_text(pages: DataFrame, html_col: str = "html", keep_cols: tuple[str, ..
     Null and empty pages, and pages without content, have an empty text. Every
     row is read by itself, repeated ones too.
     """
-    labelled = pages.where(F.octet_length(html_col) <= TRAINING_PAGE_BYTES).where(F.col(html_col).contains(f"<{LABEL}")) \
+    labelled = in_small_batches(pages).where(F.octet_length(html_col) <= TRAINING_PAGE_BYTES).where(F.col(html_col).contains(f"<{LABEL}")) \
         .select(html_col).limit(TRAINING_PAGES).collect()
     scores = train([r[0] for r in labelled])
 

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.functions import arrow_udf
 
 from apptally.llm.bpe import byte_letters
-from apptally.llm.tables import cut, each, utf8
+from apptally.llm.tables import cut, each, in_small_batches, utf8
 
 BLOCK = 8_192          # pieces a block should hold
 ISLANDS = 2
@@ -220,7 +220,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text
     Columns: id, piece, start, length, ids_crc32, sequence_id, offset.
     """
     of = _pieces(tokenizer, capacity, end_id)
-    pieces = cut(docs.select(F.col(id_col).alias("id"), F.explode(of(utf8(text_col))).alias("p"))
+    pieces = cut(in_small_batches(docs).select(F.col(id_col).alias("id"), F.explode(of(utf8(text_col))).alias("p"))
                  .select("id", "p.*", F.monotonically_increasing_id().alias("slot")))
     whole = F.col("length") == capacity
     placed = _pack(pieces.where(~whole).select("slot", "length"), capacity)

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.functions import arrow_udf
 
-from apptally.llm.tables import each, utf8
+from apptally.llm.tables import each, in_small_batches, utf8
 
 SAMPLE = 2_000            # texts on which the order of the rules is planned
 SYMBOLS = b"#*$%&|<>"
@@ -119,7 +119,7 @@ def judge(docs: DataFrame, text_col: str = "text", keep_cols: tuple[str, ...] =
     half of the words belong to repeated 3-word windows. Null and empty texts
     measure 0 and fail. Every row is judged by itself, repeated ones too.
     """
-    cascade = [rules[name] for name in plan(docs, text_col, rules)]
+    cascade = [rules[name] for name in plan(in_small_batches(docs), text_col, rules)]
 
     @arrow_udf("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
                "base_failed boolean, kept boolean")

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.functions import arrow_udf
 
 from apptally.llm.components import connected_components
-from apptally.llm.tables import cut, each, utf8
+from apptally.llm.tables import cut, each, in_small_batches, utf8
 
 SEED = 42
 SHARD_POINTS = 20_000     # fingerprints a shard should hold
@@ -196,7 +196,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     that has other ids. Other columns of ``docs`` are ignored.
     """
     of = _fingerprints(width)
-    docs = cut(docs.select(F.col(id_col).alias("id"), of(utf8(text_col)).alias("print")))
+    docs = cut(in_small_batches(docs).select(F.col(id_col).alias("id"), of(utf8(text_col)).alias("print")))
     prints = cut(docs.groupBy("print").agg(F.min("id").alias("low")))
     roots = connected_components(_links(prints, bits), "a", "b")
     linked = prints.join(roots.withColumnRenamed("node", "print"), "print").select("print", "root", "low")

@@ -10,6 +10,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from apptally.session import checkpoint_root
 
 
+BATCH_ROWS = 1_000
+
+
 def read(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir}/{name}.parquet")
 
@@ -19,6 +22,18 @@ def utf8(text: str | Column) -> Column:
     return (F.col(text) if isinstance(text, str) else text).cast("binary")
 
 
+def in_small_batches(df: DataFrame) -> DataFrame:
+    """Send texts to Python at most ``BATCH_ROWS`` rows at a time from now on in this session.
+
+    Texts are large rows: Spark's default batch of 10,000 takes hundreds of MB
+    in the JVM and in Python for each running task. A smaller setting stays.
+    """
+    conf, key = df.sparkSession.conf, "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(conf.get(key)) <= BATCH_ROWS:
+        conf.set(key, str(BATCH_ROWS))
+    return df
+
+
 def each(column: pa.Array) -> Iterator:
     """Values of an Arrow column, turned into Python objects a few at a time."""
     for k in range(0, len(column), 256):
