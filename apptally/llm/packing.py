@@ -31,7 +31,7 @@ ISLANDS = 2
 EPOCHS = 2
 POPULATION = 6
 GENERATIONS = 24
-CACHED_WORDS = 1 << 18  # words a Python worker encodes before it forgets those unused since
+CACHED_WORDS = 1 << 17  # words a Python worker encodes before it forgets those unused since
 
 _PIECES = "array<struct<piece:int,start:long,length:long,ids_crc32:long>>"
 

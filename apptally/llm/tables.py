@@ -11,6 +11,7 @@ from apptally.session import checkpoint_root
 
 
 BATCH_ROWS = 1_000
+BATCH_BYTES = 8 << 20
 
 
 def read(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -23,14 +24,16 @@ def utf8(text: str | Column) -> Column:
 
 
 def in_small_batches(df: DataFrame) -> DataFrame:
-    """Send texts to Python at most ``BATCH_ROWS`` rows at a time from now on in this session.
+    """Send texts to Python in batches of ``BATCH_ROWS`` rows and ``BATCH_BYTES`` bytes from now on in this session.
 
     Texts are large rows: Spark's default batch of 10,000 takes hundreds of MB
-    in the JVM and in Python for each running task. A smaller setting stays.
+    in the JVM and in Python for each running task. A row above the limit is a
+    batch of its own. A smaller setting of the rows stays.
     """
     conf, key = df.sparkSession.conf, "spark.sql.execution.arrow.maxRecordsPerBatch"
     if not 0 < int(conf.get(key)) <= BATCH_ROWS:
         conf.set(key, str(BATCH_ROWS))
+    conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
     return df
 
 
