@@ -1,8 +1,10 @@
-"""Command line: list the queries, or run one over a folder of tables.
+"""Command line: list the queries, run one over a folder of tables, or start a live job.
 
     python -m apptally list
     python -m apptally run top_countries --data /data/installs --param k=10 --show 20
     python -m apptally run stats_documents --data /data/installs --out /data/out/docs
+    python -m apptally live ranked --kafka broker:9092 --stores /data/stores --checkpoint /data/ck
+    python -m apptally follow com.example.app --changes /data/changes --out /data/feed --checkpoint /data/ck2
 """
 
 from __future__ import annotations
@@ -10,8 +12,13 @@ from __future__ import annotations
 import argparse
 import json
 
+from pyspark.sql import SparkSession
+from pyspark.sql.streaming import StreamingQuery
+
 from apptally.plans import catalog
 from apptally.session import build_session
+from apptally.sources.messages import TOPIC, file_messages, kafka_messages
+from apptally.streaming import changes, live
 
 
 def _param(text: str) -> tuple[str, object]:
@@ -22,6 +29,16 @@ def _param(text: str) -> tuple[str, object]:
         return key, value
 
 
+def _start_live(spark: SparkSession, args: argparse.Namespace) -> StreamingQuery:
+    """The ranked or uncut job over a Kafka topic or a folder of landed broker records."""
+    messages = kafka_messages(spark, args.kafka, args.topic) if args.kafka else file_messages(spark, args.folder)
+    options = {"allowance": args.allowance, "available_now": args.once}
+    if args.job == "uncut":
+        return live.start_uncut_install_stream(spark, messages, args.stores, args.checkpoint, **options)
+    return live.start_ranked_install_stream(spark, messages, args.stores, args.checkpoint,
+                                            reset=args.reset, **options)
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="apptally")
     sub = parser.add_subparsers(dest="command", required=True)
@@ -32,7 +49,25 @@ def main(argv: list[str] | None = None) -> None:
     run.add_argument("--param", action="append", default=[], help="name=value (JSON value)")
     run.add_argument("--out", help="write the result as Parquet to this path")
     run.add_argument("--show", type=int, default=20, help="rows to print when not writing")
-    run.add_argument("--master", help="Spark master, e.g. local[8]; default from spark-submit")
+    job = sub.add_parser("live", help="start a live job that keeps the stats stores up to date")
+    job.add_argument("job", choices=("ranked", "uncut"))
+    source = job.add_mutually_exclusive_group(required=True)
+    source.add_argument("--kafka", help="bootstrap servers of the broker")
+    source.add_argument("--folder", help="folder of landed broker records (Parquet)")
+    job.add_argument("--topic", default=TOPIC)
+    job.add_argument("--stores", required=True, help="folder of the stats stores")
+    job.add_argument("--allowance", type=float, default=live.DEFAULT_ALLOWANCE,
+                     help="seconds a record may be late")
+    job.add_argument("--reset", action="store_true", help="ranked: start with empty stores instead of resuming")
+    follow = sub.add_parser("follow", help="write one app's stored documents, then each change, as envelopes")
+    follow.add_argument("app")
+    follow.add_argument("--changes", required=True, help="folder of the change table")
+    follow.add_argument("--out", required=True, help="folder for the envelopes")
+    for p in (job, follow):
+        p.add_argument("--checkpoint", required=True)
+        p.add_argument("--once", action="store_true", help="stop once all present input is processed")
+    for p in (run, job, follow):
+        p.add_argument("--master", help="Spark master, e.g. local[8]; default from spark-submit")
     args = parser.parse_args(argv)
 
     if args.command == "list":
@@ -41,6 +76,13 @@ def main(argv: list[str] | None = None) -> None:
             print(f"{name:28s} {doc[0] if doc else ''}")
         return
     spark = build_session(args.master)
+    if args.command == "live":
+        _start_live(spark, args).awaitTermination()
+        return
+    if args.command == "follow":
+        changes.start_subscription(spark, args.changes, args.app, args.out, args.checkpoint,
+                                   available_now=args.once).awaitTermination()
+        return
     df = catalog.run(spark, args.name, args.data, **dict(_param(p) for p in args.param))
     if args.out:
         df.write.mode("overwrite").parquet(args.out)
