@@ -7,12 +7,14 @@ times, record types and payload digests; pages captured again with the same
 payload become revisits of the first.
 
 Archives are written by Spark's text writer, with the bytes that end a WARC
-record as its line separator, and read as whole files of bounded size.
+record as its line separator, compressed with gzip, and read as whole files of
+bounded size. Archives to read may be compressed or not.
 """
 
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import re
 import uuid
@@ -24,6 +26,7 @@ from pyspark.sql.functions import arrow_udf
 
 RECORDS_PER_FILE = 1_000
 RECORD_END = "\r\n\r\n"
+GZIP = b"\x1f\x8b"       # first bytes of a compressed file
 
 # The names that ARC version blocks use for what a record needs.
 ARC_FIELDS = {"url": "url", "ip-address": "ip", "archive-date": "date", "content-type": "mime", "archive-length": "length"}
@@ -84,7 +87,8 @@ def _files(spark: SparkSession, path: str, read, schema: str, names: list[str])
     def rows(batches):
         for batch in batches:
             for file, content in zip(batch.column(0).to_pylist(), batch.column(1)):
-                found = list(read(file, content.as_py()))
+                content = content.as_py()
+                found = list(read(file, gzip.decompress(content) if content.startswith(GZIP) else content))
                 for k in range(0, len(found), 200):
                     yield pa.RecordBatch.from_pylist([dict(zip(names, r)) for r in found[k:k + 200]], fields)
 
@@ -137,7 +141,7 @@ def write_warc(records: DataFrame, path: str) -> None:
 
     names = [f.split()[0] for f in ARC_RECORD.split(", ")] + ["refers_to"]
     records.select(encode(F.struct(*names)).cast("string").alias("value")).write \
-        .option("lineSep", RECORD_END).option("maxRecordsPerFile", RECORDS_PER_FILE).text(path)
+        .option("lineSep", RECORD_END).option("maxRecordsPerFile", RECORDS_PER_FILE).option("compression", "gzip").text(path)
 
 
 def warc_records(content: bytes) -> Iterator[tuple[dict[str, str], bytes]]:

@@ -1,4 +1,5 @@
 import base64
+import gzip
 import hashlib
 
 from pyspark.sql import functions as F
@@ -40,7 +41,7 @@ def test_both_versions_become_warc(spark, tmp_path):
         "http://a/3": ("response", 256, digest(odd)), "dns:b": ("resource", 3, digest(b"b 1"))}
     assert rows["http://a/1"].refers_to == rows["http://b/1"].record_id
     assert rows["http://b/1"].refers_to is None
-    files = b"".join(p.read_bytes() for p in (tmp_path / "warc").glob("part*"))
+    files = b"".join(gzip.decompress(p.read_bytes()) for p in (tmp_path / "warc").glob("part*"))
     assert files.count(b"WARC-Type: ") == 6 and b"WARC-Date: 2001-01-01T00:00:00Z" in files
     assert b"WARC-Date: 2001-02-03T04:05:07Z" in files
 
