@@ -11,10 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from apptally.llm import packing, quality, repeats, simhash, toxicity
-from apptally.llm.queries import REPEATED_BYTES, tokenizer_file
+from apptally.llm.queries import tokenizer_file
 from apptally.llm.tables import read
 from apptally.session import scratch_path
 
+PASSAGE_BYTES = 250   # nearly every passage of over 50 words has as many
+
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that their text and site make more likely good than bad."""
@@ -41,7 +43,7 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every document without its passages that occur again; ``n_chars`` follows the text."""
-    kept = repeats.without_repeats(docs, length=REPEATED_BYTES, into="_kept")
+    kept = repeats.without_repeats(docs, length=PASSAGE_BYTES, into="_kept")
     return kept.withColumn("text", repeats.whole_characters("_kept.text")) \
         .withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
 

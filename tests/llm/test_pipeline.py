@@ -37,6 +37,17 @@ def test_stages_pass_documents_on(spark, tmp_path):
     assert texts[7].text == good[7]
 
 
+def test_short_passages_are_cut(spark, tmp_path):
+    rng = random.Random(5)
+    prose = lambda n: " ".join("".join(rng.choices("aeioulnrst", k=rng.randint(4, 6))) for _ in range(n))
+    passage, texts = prose(54), [prose(200), prose(200)]
+    assert 250 < len(passage) < 400
+    docs = spark.createDataFrame([(i, f"{t} {passage}", len(t)) for i, t in enumerate(texts)], "doc_id long, text string, n_chars long")
+    left = {r.doc_id: r for r in corpus_pipeline.cut_repeats(spark, docs, str(tmp_path)).collect()}
+    assert {i: r.text.strip() for i, r in left.items()} == dict(enumerate(texts))
+    assert all(r.n_chars == len(r.text) for r in left.values())
+
+
 def test_empty_table(spark, tmp_path):
     spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long") \
         .write.parquet(str(tmp_path / "documents.parquet"))
