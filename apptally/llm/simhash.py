@@ -205,3 +205,23 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     known = prints.join(classes, "print", "left").select("print", F.coalesce("component", "low").alias("component_id"))
     return docs.join(known, "print").select(
         F.col("id").alias(id_col), F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 3, bits: int = 2) -> DataFrame:
+    """One row of ``docs`` for each group of near-duplicates: the one with the smallest id.
+
+    Groups are those of ``near_duplicates``, but neither they nor their rows are
+    told apart by id: ids may be null (such rows come last) or stand for several
+    texts. Rows are told apart by a hash of id and text.
+    """
+    of, row = _fingerprints(width), F.xxhash64(id_col, text_col)
+    rows = cut(in_small_batches(docs).select(F.col(id_col).alias("id"), row.alias("row"), of(utf8(text_col)).alias("print")))
+    prints = cut(rows.groupBy("print").agg(F.min(F.struct(F.isnull("id").alias("unnamed"), "id", "row")).alias("low")))
+    roots = connected_components(_links(prints, bits), "a", "b").withColumnRenamed("node", "print")
+    first = prints.join(roots, "print", "left").groupBy(F.coalesce("root", "print").alias("group")).agg(F.min("low")["row"].alias("row"))
+    copies = cut(rows.groupBy("row").agg(F.count("*").alias("n")).join(first, "row", "left_semi"))
+    chosen = lambda which: docs.withColumn("_row", row).join(copies.where(which).select(F.col("row").alias("_row")), "_row", "left_semi")
+    kept = chosen("n = 1")
+    if not copies.where("n > 1").isEmpty():
+        kept = kept.union(chosen("n > 1").dropDuplicates(["_row"]))
+    return kept.drop("_row")

@@ -31,14 +31,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near-duplicates the document with the smallest id; of repeated ids one row."""
-    groups = simhash.near_duplicates(docs, width=3, bits=2)
-    first = groups.where("doc_id <=> component_id").groupBy("doc_id").count()
-    stay = docs.join(first.where("count = 1").select("doc_id"), "doc_id", "left_semi")
-    repeated = first.where("count > 1").select("doc_id")
-    if repeated.isEmpty():
-        return stay
-    return stay.union(docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+    """Of each group of near-duplicates the document with the smallest id; those without an id come last."""
+    return simhash.one_of_each(docs, width=3, bits=2)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

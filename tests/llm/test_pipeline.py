@@ -48,6 +48,18 @@ def test_short_passages_are_cut(spark, tmp_path):
     assert all(r.n_chars == len(r.text) for r in left.values())
 
 
+def test_one_copy_stays_whatever_the_ids(spark, tmp_path):
+    rng = random.Random(6)
+    a, b, c, d, e, f = (" ".join("".join(rng.choices("aeioulnrst", k=5)) for _ in range(80)) for _ in range(6))
+    rows = [(None, a), (None, b), (None, b), (None, c), (4, c),   # null ids: alone, repeated, copy of a named one
+            (7, d), (7, e),                                       # one id, two texts that both lead
+            (8, f), (9, f), (9, a)]                               # one id, two texts that are copies
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = corpus_pipeline.keep_one_copy(spark, docs, str(tmp_path))
+    assert left.columns == docs.columns
+    assert sorted(map(tuple, left.collect()), key=str) == sorted([(9, a), (None, b), (4, c), (7, d), (7, e), (8, f)], key=str)
+
+
 def test_empty_table(spark, tmp_path):
     spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long") \
         .write.parquet(str(tmp_path / "documents.parquet"))
