@@ -23,6 +23,7 @@ from apptally.llm.toxicity import held_out, labelled_sample
 
 MAX_TRAINING_ROWS = 4_000
 MAX_TRAINING_BYTES = 8_000_000
+LONGEST_TRAINING_TEXT = MAX_TRAINING_BYTES // 600   # bytes; longer labelled texts are not learned from
 BROADCAST_SITES = 20_000     # a site table up to this long goes to every task whole
 NO_SPREAD = 1e9              # prior strength, in documents, where sites differ by chance only
 LIKELY_GOOD = 0.5
@@ -112,15 +113,17 @@ def site_quality(scored: DataFrame, levels: list[str], score_col: str) -> DataFr
 
 
 def with_quality(docs: DataFrame, labels: DataFrame, levels: tuple[str, ...] = ("source", "lang"), id_col: str = "doc_id",
-                 text_col: str = "text", label_col: str = "quality", into: str = "quality") -> DataFrame:
+                 text_col: str = "text", label_col: str = "quality", into: str = "quality",
+                 longest: int = LONGEST_TRAINING_TEXT) -> DataFrame:
     """``docs`` with the probability ``into`` (replaced if present) that each document is good.
 
     ``levels`` name the site columns from broad to narrow; null is a site of its
-    own. A fifth of the labelled ids is held out of training. Null and empty
+    own. A fifth of the labelled ids is held out of training, and so are texts of
+    over ``longest`` bytes; all are judged. Null and empty
     texts are judged as texts without words. Repeated rows each get the same score.
     """
     texts, good = labelled_sample(docs, labels.where(~held_out(id_col)), label_col, id_col, text_col,
-                                  MAX_TRAINING_ROWS, MAX_TRAINING_BYTES)
+                                  MAX_TRAINING_ROWS, MAX_TRAINING_BYTES, longest)
     score, levels = _classifier(train(texts, good)), list(levels)
     evidence = docs.select(*levels, score(utf8(text_col)).alias("_evidence"))
     sites = cut(site_quality(evidence, levels, "_evidence"))
