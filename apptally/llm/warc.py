@@ -16,14 +16,18 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+import logging
 import re
 import uuid
 from collections.abc import Iterator
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.functions import arrow_udf
 
+log = logging.getLogger(__name__)
+
 RECORDS_PER_FILE = 1_000
 RECORD_END = "\r\n\r\n"
 GZIP = b"\x1f\x8b"       # first bytes of a compressed file
@@ -32,8 +36,11 @@ GZIP = b"\x1f\x8b"       # first bytes of a compressed file
 ARC_FIELDS = {"url": "url", "ip-address": "ip", "archive-date": "date", "content-type": "mime", "archive-length": "length"}
 
 ARC_RECORD = "record_id string, url string, ip string, date string, type string, mime string, http binary, payload binary, digest string"
+UNREADABLE = "file string, place_bytes long, size_bytes long, line string"
 WARC_RECORD = "record_id string, url string, type string, refers_to string, http binary, payload_bytes long, digest string"
 
+_LAST_NUMBER = re.compile(rb" (\d+)\s*\n$")
+_ARC_LINE = re.compile(rb"\n(?=[a-z][a-z0-9+.-]*:[^\n]* [0-9a-f.:]+ \d{4,14} [^\n]* \d+\r?\n)", re.I)
 _HTTP_END = re.compile(rb"\r?\n\r?\n")
 _LENGTH = re.compile(rb"^content-length:\s*(\d+)", re.I | re.M)
 
@@ -49,29 +56,45 @@ def split_http(block: bytes) -> tuple[bytes, bytes]:
     return (block[:end.start()], block[end.end():]) if end else (b"", block)
 
 
-def arc_records(content: bytes) -> Iterator[tuple[int, dict[str, str], bytes]]:
+def _named(line: bytes, names: list[str]) -> dict[str, str] | None:
+    """Values of a record line by name; None if they don't fit. The URL and the content type may hold spaces."""
+    values = line.decode("utf-8", "replace").strip().split(" ")
+    more = len(values) - len(names)
+    for k in range(more, -1, -1):
+        words, widths = iter(values), {"url": 1 + k, "mime": 1 + more - k}
+        fields = {n: " ".join(islice(words, widths.get(n, 1))) for n in names}
+        if not more or fields.get("date", "").isdigit() and next(words, None) is None:
+            return fields
+    return None
+
+
+def arc_records(content: bytes) -> Iterator[tuple[int, dict[str, str] | None, bytes]]:
     """Place, named fields and block of every record after the version block.
 
-    Reading ends where a record line doesn't fit its version or a block is cut short.
+    A record that can't be read has None for its fields and comes with its line.
+    It ends by its declared length or, where that is missing or runs past the
+    end of the file, before the next line that looks like a record's.
     """
-    at, fields = 0, []
+    at, names = 0, []
     while at < len(content):
         if content[at:at + 1] in (b"\n", b"\r"):
             at += 1
             continue
-        end = content.find(b"\n", at)
-        values = content[at:end].decode("utf-8", "replace").strip().split(" ") if end >= 0 else []
-        if not values or not values[-1].isdigit():
-            return
-        start, stop = end + 1, end + 1 + int(values[-1])
+        start = content.find(b"\n", at) + 1 or len(content)
+        line = content[at:start]
+        length = _LAST_NUMBER.search(line)
+        stop = start + int(length[1]) if length else len(content) + 1
+        fields = None
         if stop > len(content):
-            return
-        if values[0].startswith("filedesc:"):
-            fields = content[start:stop].decode("utf-8", "replace").splitlines()[1].lower().split(" ")
-        elif len(values) != len(fields):
-            return
+            following = _ARC_LINE.search(content, start - 1)
+            stop = following.end() if following else len(content)
+        elif line.startswith(b"filedesc:"):
+            about = content[start:stop].decode("utf-8", "replace").splitlines()[1].lower().split(" ")
+            names, at = [ARC_FIELDS.get(f, f) for f in about], stop
+            continue
         else:
-            yield at, {ARC_FIELDS.get(f, f): v for f, v in zip(fields, values)}, content[start:stop]
+            fields = _named(line, names)
+        yield at, fields, content[start if fields else at:stop]
         at = stop
 
 
@@ -99,10 +122,13 @@ def read_arc(spark: SparkSession, path: str) -> DataFrame:
     """Records of the ARC files below ``path`` with what WARC needs of them.
 
     ``record_id`` is a UUID made from the record's file and place, so converting
-    again gives the same ids.
+    again gives the same ids. ``unreadable_arc`` lists the records that are missing here.
     """
     def read(file, content):
         for at, fields, block in arc_records(content):
+            if fields is None:
+                log.warning("%s: %d bytes from byte %d on are no readable record", file, len(block), at)
+                continue
             http, payload = split_http(block)
             yield (f"urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{file}#{at}')}", fields.get("url"), fields.get("ip"),
                    _iso(fields.get("date", "")), "response" if http else "resource", fields.get("mime"), http, payload,
@@ -110,6 +136,15 @@ def read_arc(spark: SparkSession, path: str) -> DataFrame:
     return _files(spark, path, read, ARC_RECORD, [f.split()[0] for f in ARC_RECORD.split(", ")])
 
 
+def unreadable_arc(spark: SparkSession, path: str) -> DataFrame:
+    """Place, size and first line of every record in the ARC files below ``path`` that can't be read."""
+    def read(file, content):
+        for at, fields, block in arc_records(content):
+            if fields is None:
+                yield file, at, len(block), block.split(b"\n", 1)[0][:1_000].decode("utf-8", "replace")
+    return _files(spark, path, read, UNREADABLE, [f.split()[0] for f in UNREADABLE.split(", ")])
+
+
 def mark_revisits(records: DataFrame, order: Column) -> DataFrame:
     """Of records with equal payloads, all but the lowest by ``order`` (then id) become revisits of that one."""
     first = records.groupBy("digest").agg(F.min(F.struct(order.alias("order"), "record_id"))["record_id"].alias("first"))
@@ -182,6 +217,7 @@ def convert(spark: SparkSession, arc_path: str, warc_path: str, order: Column |
 
     ``order`` decides which of several equal payloads is kept whole: the lowest,
     by default the earliest. Payloads of any length count, empty ones too.
+    Records that can't be read are left out; ``unreadable_arc`` lists them.
     """
     write_warc(mark_revisits(read_arc(spark, arc_path), F.col("date") if order is None else order), warc_path)
     return read_warc(spark, warc_path)

@@ -55,6 +55,24 @@ def test_repeated_records_and_header_fields(spark, tmp_path):
     assert sorted(r.type for r in out.collect()) == ["response", "revisit", "revisit"]
 
 
+def test_odd_record_lines_do_not_end_a_file(spark, tmp_path):
+    (tmp_path / "arc").mkdir()
+    day = "20010203040506"
+    content = arc(1, [("http://a/with two spaces", day, "text/html", b"1"), ("http://b", day, "text/html; charset=x", b"2"),
+                      ("http://c", day, "text/html", b"3")])
+    # lines damaged for the test: fields are missing, no length, a length past the end of the file
+    content += b"http://short 5\nab\nd\n\nno length\nlost\n" + f"http://d 192.0.2.1 {day} text/html 1\n4\n".encode()
+    content += f"http://long 192.0.2.1 {day} text/html 999999\nx\nhttp://e 192.0.2.1 {day} text/html 1\n5\n".encode()
+    (tmp_path / "arc" / "a.arc").write_bytes(content)
+    got = {r.url: (r.payload, r.mime, r.date) for r in warc.read_arc(spark, str(tmp_path / "arc")).collect()}
+    at = "2001-02-03T04:05:06Z"
+    assert got == {"http://a/with two spaces": (b"1", "text/html", at), "http://b": (b"2", "text/html; charset=x", at),
+                   "http://c": (b"3", "text/html", at), "http://d": (b"4", "text/html", at), "http://e": (b"5", "text/html", at)}
+    lost = warc.unreadable_arc(spark, str(tmp_path / "arc")).orderBy("place_bytes").collect()
+    assert [r.line.split(" 192")[0] for r in lost] == ["http://short 5", "no length", "http://long"]
+    assert all(content[r.place_bytes:].startswith(r.line.encode()) for r in lost)
+
+
 def test_empty_archive(spark, tmp_path):
     (tmp_path / "arc").mkdir()
     (tmp_path / "arc" / "a.arc").write_bytes(b"")
