@@ -11,23 +11,16 @@ from __future__ import annotations
 
 import heapq
 import json
-import re
 from functools import lru_cache
 
 import numpy as np
-import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame, functions as F
-from pyspark.sql.functions import arrow_udf
 
-from apptally.llm.tables import each, in_small_batches
+from apptally.llm.chunks import ChunkCoder, coder
+from apptally.llm.tables import in_small_batches
 
-CACHED_WORDS = 1 << 18  # words a Python worker encodes before it forgets those unused since
-SHORT_WORD = 48         # bytes up to which a plain scan finds the next merge faster than a heap
+SHORT_WORD = 48  # bytes up to which a plain scan finds the next merge faster than a heap
 
-_SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-_WORD_BORDER = re.compile(r"(?<=\S) (?=\S)")
-_ODD_SPACE = re.compile(r" \s|\s |\A | \Z")
 _NEVER = np.iinfo(np.int64).max
 
 
@@ -42,7 +35,7 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + k): b for k, b in enumerate(rest)}
 
 
-class ByteBpe:
+class ByteBpe(ChunkCoder):
     """Encoder and decoder for a byte-level BPE vocabulary file."""
 
     def __init__(self, path: str):
@@ -51,14 +44,13 @@ class ByteBpe:
         letters, vocab = byte_letters(), spec["model"]["vocab"]
         special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         size = max([*vocab.values(), *special.values()]) + 1
-        self.size, self.octets = size, [b""] * size
+        super().__init__([b""] * size, special)
+        self.size = size
         for token, i in vocab.items():
             if token not in special:
                 self.octets[i] = bytes(letters[c] for c in token)
         for token, i in special.items():
             self.octets[i] = token.encode()
-        self.special = special
-        self.special_text = re.compile("(" + "|".join(map(re.escape, special)) + ")") if special else None
         # how each token is built: its halves, and the rank of the merge that makes it (-1: a byte)
         self.left, self.right = np.arange(size), np.arange(size)
         self.born = np.full(size, -1, np.int64)
@@ -82,9 +74,6 @@ class ByteBpe:
         self.reach: dict[bytes, int] = {}
         for token in self.tokens:
             self.reach[token[:3]] = max(len(token), self.reach.get(token[:3], 0))
-        # encoded chunks, by whether they follow a space: those used lately, and those used before
-        self.known: tuple[dict[str, bytes], dict[str, bytes]] = {}, {}
-        self.older: tuple[dict[str, bytes], dict[str, bytes]] = {}, {}
 
     def _rank(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """Rank of the merge of each pair, or a number above all ranks."""
@@ -177,81 +166,19 @@ class ByteBpe:
             out[k] = self.merge(words[k])
         return out
 
-    def _learn(self, spaced: bool, chunks: set[str]) -> None:
-        """Remember the ids of chunks that are not among those used lately."""
-        known, older = self.known[spaced], self.older[spaced]
-        new = []
-        for c in chunks.difference(known):
-            if c in older:
-                known[c] = older[c]
-            else:
-                new.append(c)
-        lead = " " if spaced else ""
-        split = [[lead + c] if c.isalpha() else _SPLIT.findall(lead + c) for c in new]
-        words = list({w for ws in split for w in ws})
-        found = self.encode_words([w.encode("utf-8", "replace") for w in words])
-        ids = {w: b"".join([i.to_bytes(4, "little") for i in x]) for w, x in zip(words, found)}
-        for c, ws in zip(new, split):
-            known[c] = ids[ws[0]] if len(ws) == 1 else b"".join([ids[w] for w in ws])
-
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """Ids of each text as little-endian unsigned 32-bit integers.
-
-        No token spans a single space between two words, so texts are cut there
-        and each distinct chunk is encoded once.
-        """
-        if sum(map(len, self.known)) > CACHED_WORDS:
-            self.known, self.older = ({}, {}), self.known
-        parts = []
-        for text in texts:
-            row = []
-            for k, part in enumerate(self.special_text.split(text or "") if self.special_text else [text or ""]):
-                if k % 2:
-                    row.append(self.special[part])
-                elif part:
-                    row.append(_WORD_BORDER.split(part) if _ODD_SPACE.search(part) else part.split(" "))
-            parts.append(row)
-        chunks = [p for row in parts for p in row if isinstance(p, list)]
-        self._learn(False, {p[0] for p in chunks})
-        self._learn(True, set().union(*(p[1:] for p in chunks)))
-        first, later = self.known
-        return [b"".join(p.to_bytes(4, "little") if isinstance(p, int)
-                         else first[p[0]] + b"".join(map(later.__getitem__, p[1:])) for p in row) for row in parts]
-
-    def decode(self, ids: bytes) -> str:
-        return b"".join(map(self.octets.__getitem__, np.frombuffer(ids, "<u4").tolist())).decode("utf-8", "replace")
-
 
 @lru_cache(maxsize=1)
 def load(path: str) -> ByteBpe:
     return ByteBpe(path)
 
 
-@lru_cache(maxsize=8)
-def encoder(path: str):
-    """Column function: a text's token ids as little-endian unsigned 32-bit integers; null encodes as empty."""
-    @arrow_udf("binary")
-    def encode(texts: pa.Array) -> pa.Array:
-        bpe = load(path)
-        return pa.array((x for k in range(0, len(texts), 256) for x in bpe.encode(texts.slice(k, 256).to_pylist())), pa.binary())
-    return encode
-
-
-@lru_cache(maxsize=8)
-def decoder(path: str):
-    """Column function: the text of such token ids."""
-    @arrow_udf("string")
-    def decode(ids: pa.Array) -> pa.Array:
-        return pa.array((load(path).decode(x or b"") for x in each(ids)), pa.string())
-    return decode
-
-
 def round_trip(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``(id, n_tokens, ids_sha256, decoded_sha256)``: digests of each text's ids and of their decoded text.
 
-    Null texts count as empty; every row is encoded by itself, repeated ones too.
+    Null texts count as empty; every row is encoded by itself, repeated ones
+    too. Other columns of ``docs`` are ignored.
     """
-    ids = in_small_batches(docs).select(F.col(id_col), encoder(tokenizer)(F.col(text_col)).alias("_ids"))
-    return ids.select(id_col, (F.octet_length("_ids") / 4).cast("long").alias("n_tokens"),
-                      F.sha2("_ids", 256).alias("ids_sha256"),
-                      F.sha2(decoder(tokenizer)("_ids").cast("binary"), 256).alias("decoded_sha256"))
+    coded = coder(load, tokenizer)(F.col(text_col))
+    return in_small_batches(docs).select(F.col(id_col), coded.alias("coded")).select(
+        id_col, (F.octet_length("coded.ids") / 4).cast("long").alias("n_tokens"), F.sha2("coded.ids", 256).alias("ids_sha256"),
+        F.sha2("coded.octets", 256).alias("decoded_sha256"))

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from apptally.llm import bpe, extraction, neighbors, packing, quality, repeats, rules, simhash, toxicity
+from apptally.llm import bpe, extraction, neighbors, packing, quality, rank_queue, repeats, rules, simhash, toxicity
 from apptally.llm.tables import read
 
 REPEATED_BYTES = 400
@@ -63,3 +63,11 @@ def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's quality from its text and its site, and whether it is good enough to keep."""
     scored = quality.with_quality(read(spark, sf_dir, "documents"), read(spark, sf_dir, "labels"))
     return scored.select("doc_id", "source", "lang", "quality", (F.col("quality") >= quality.LIKELY_GOOD).alias("kept"))
+
+
+def ranked_token_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Digests of each document's tokens in a multilingual byte-level vocabulary and of the bytes they decode to."""
+    coded = rank_queue.round_trip(read(spark, sf_dir, "documents"), tokenizer_file("byte_bpe_multi_50k.tiktoken"))
+    return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+                        F.sha2("octets", 256).alias("decoded_sha256"))
