@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from apptally.llm import bpe, extraction, neighbors, packing, quality, rank_queue, repeats, rules, simhash, toxicity
+from apptally.llm import bpe, extraction, neighbors, packing, quality, rank_queue, repeats, rules, simhash, spelling, toxicity
 from apptally.llm.tables import read
 
 REPEATED_BYTES = 400
@@ -71,3 +71,8 @@ def ranked_token_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
                         F.sha2("octets", 256).alias("decoded_sha256"))
+
+
+def spelling_variants(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Words of seven letters or more that occur twice, each with the common word that it is probably a variant of."""
+    return spelling.common_forms(spelling.frequent(spelling.words(read(spark, sf_dir, "documents"))))
