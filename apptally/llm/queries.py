@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from apptally.llm import bpe, extraction, neighbors, packing, quality, rank_queue, repeats, rules, simhash, spelling, toxicity
+from apptally.llm import bpe, extraction, negatives, neighbors, packing, quality, rank_queue, repeats, rules, simhash, spelling, toxicity
 from apptally.llm.tables import read
 
 REPEATED_BYTES = 400
@@ -76,3 +76,8 @@ def ranked_token_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
 def spelling_variants(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Words of seven letters or more that occur twice, each with the common word that it is probably a variant of."""
     return spelling.common_forms(spelling.frequent(spelling.words(read(spark, sf_dir, "documents"))))
+
+
+def mined_negatives(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every hundredth embedding, the rows of other labels that come closest to its best five of the same label."""
+    return negatives.hard_negatives(read(spark, sf_dir, "embeddings"))
