@@ -30,7 +30,7 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
             roots = moves.select(F.col("a").alias("node"), F.col("to").alias("root"))
         else:
             step = moves.select(F.col("a").alias("root"), "to")
-            roots = roots.join(step, "root", "left").select("node", F.coalesce("to", "root").alias("root"))
+            roots = cut(roots.join(step, "root", "left").select("node", F.coalesce("to", "root").alias("root")))
         start, end = moves.toDF("a", "na"), moves.toDF("b", "nb")
         graph = cut(graph.join(start, "a").join(end, "b").where("na != nb")
                     .select(F.col("na").alias("a"), F.col("nb").alias("b")).distinct())

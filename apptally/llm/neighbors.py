@@ -20,12 +20,13 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from apptally.llm.tables import cut
 
-PROJECTED = 8            # even, which gives the chi-square test a closed form
-CONFIDENCE = 0.97
+PROJECTED = 32           # even, which gives the chi-square test a closed form
+CONFIDENCE = 0.95
 CELL = 20_000            # vectors a cell should hold
 SAMPLE_PER_CELL = 50
 MAX_CELLS = 1_000        # bounds the sample
 LEAF = 64
+STEP = 8                 # projected neighbours verified between two tests
 SEED = 17
 
 
@@ -73,28 +74,51 @@ def _gap(point: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
 
 
 def search(ids: np.ndarray, vectors: np.ndarray, weights: np.ndarray, queries: np.ndarray, limits: np.ndarray,
-           k: int, ratio: float) -> list[tuple[np.ndarray, np.ndarray]]:
-    """``(ids, distances)`` of each query's k nearest; ``limits`` are distances known to hold k others already."""
+           k: int, ratio: float) -> tuple[list[tuple[np.ndarray, np.ndarray]], int]:
+    """``(ids, distances)`` of each query's k nearest, and how many vectors were verified for all queries.
+
+    ``limits`` are distances known to hold k others already. Leaves open in the
+    order of their distance, twice as many each time, until none is left that
+    could hold a nearer projected neighbour than those verified next.
+    """
     shadow = vectors @ weights
     leaves, _, _ = kd_leaves(shadow, max(1, len(ids) // LEAF))
     low = np.array([shadow[x].min(axis=0) for x in leaves])
     high = np.array([shadow[x].max(axis=0) for x in leaves])
-    out = []
-    for query, limit in zip(queries, limits):
-        gaps = _gap(query @ weights, low, high)
+    out, verified = [], 0
+    for query, worst in zip(queries, limits):
+        at_query = query @ weights
+        gaps = _gap(at_query, low, high)
+        order = np.argsort(gaps, kind="stable")
+        gaps, opened = gaps[order], 0
+        waiting, away = np.zeros(0, np.int64), np.zeros(0)
         best_ids, best = np.zeros(0, np.int64), np.zeros(0)
-        for leaf in np.argsort(gaps, kind="stable"):
-            worst = min(limit, best[-1] if len(best) == k else np.inf)
-            if gaps[leaf] > ratio * worst ** 2:
+        while True:
+            reach = ratio * worst ** 2
+            due = away[:STEP]
+            nearer = int(np.searchsorted(gaps, min(reach, due[-1] if len(due) == STEP else np.inf), side="right"))
+            if nearer > opened:
+                until = min(nearer, 2 * opened + 4)
+                more = np.concatenate([leaves[x] for x in order[opened:until]])
+                waiting = np.concatenate([waiting, more])
+                away = np.concatenate([away, ((shadow[more] - at_query) ** 2).sum(axis=1)])
+                nearest_first = np.argsort(away, kind="stable")
+                waiting, away, opened = waiting[nearest_first], away[nearest_first], until
+                continue
+            n = int(np.searchsorted(due, reach, side="right"))
+            if not n:
                 break
-            at = leaves[leaf]
+            at, waiting, away = waiting[:n], waiting[n:], away[n:]
             found = np.sqrt(((vectors[at] - query) ** 2).sum(axis=1))
             near = found <= worst
             all_ids, all_ = np.concatenate([best_ids, ids[at[near]]]), np.concatenate([best, found[near]])
-            order = np.lexsort((all_ids, all_))[:k]
-            best_ids, best = all_ids[order], all_[order]
+            nearest_first = np.lexsort((all_ids, all_))[:k]
+            best_ids, best = all_ids[nearest_first], all_[nearest_first]
+            verified += n
+            if len(best) == k:
+                worst = min(worst, best[-1])
         out.append((best_ids, best))
-    return out
+    return out, verified
 
 
 def _matrix(column: pd.Series) -> np.ndarray:
@@ -108,6 +132,7 @@ def nearest(vectors: DataFrame, every: int = 100, k: int = 10, id_col: str = "ve
     Ties go to the smaller id. Rows whose id or vector is null, whose vector is
     zero, holds null or non-finite values, or has another length than most, take
     no part. Rows that repeat an id count as one, with the vector that sorts first.
+    Other columns are ignored.
     """
     v, i = F.col("v"), F.col("i")
     sound = vectors.select(F.col(id_col).cast("long").alias("i"), F.col(vector_col).cast("array<double>").alias("v")).where(
@@ -145,7 +170,7 @@ def nearest(vectors: DataFrame, every: int = 100, k: int = 10, id_col: str = "ve
     def visit(own: pd.DataFrame, guests: pd.DataFrame) -> pd.DataFrame:
         if not len(own) or not len(guests):
             return pd.DataFrame({"q": [], "i": [], "score": []})
-        found = search(own["i"].to_numpy(), _matrix(own["v"]), weights, _matrix(guests["v"]), guests["limit"].to_numpy(), k + 1, ratio)
+        found, _ = search(own["i"].to_numpy(), _matrix(own["v"]), weights, _matrix(guests["v"]), guests["limit"].to_numpy(), k + 1, ratio)
         return pd.DataFrame({"q": np.repeat(guests["q"].to_numpy(), [len(x) for x, _ in found]),
                              "i": np.concatenate([x for x, _ in found]), "score": np.concatenate([s for _, s in found])})
 

@@ -18,13 +18,12 @@ from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.functions import arrow_udf
 
 from apptally.llm.rules import Text, repeated_words
-from apptally.llm.tables import cut, each, utf8
-from apptally.llm.toxicity import held_out, labelled_sample
+from apptally.llm.tables import cut, each, unused, utf8
+from apptally.llm.toxicity import fitted, held_out, labelled_sample
 
 MAX_TRAINING_ROWS = 4_000
 MAX_TRAINING_BYTES = 8_000_000
 LONGEST_TRAINING_TEXT = MAX_TRAINING_BYTES // 600   # bytes; longer labelled texts are not learned from
-BROADCAST_SITES = 20_000     # a site table up to this long goes to every task whole
 NO_SPREAD = 1e9              # prior strength, in documents, where sites differ by chance only
 LIKELY_GOOD = 0.5
 
@@ -121,17 +120,16 @@ def with_quality(docs: DataFrame, labels: DataFrame, levels: tuple[str, ...] = (
     own. A fifth of the labelled ids is held out of training, and so are texts of
     over ``longest`` bytes; all are judged. Null and empty
     texts are judged as texts without words. Repeated rows each get the same score.
+    Other columns stay, whatever their names.
     """
-    texts, good = labelled_sample(docs, labels.where(~held_out(id_col)), label_col, id_col, text_col,
-                                  MAX_TRAINING_ROWS, MAX_TRAINING_BYTES, longest)
-    score, levels = _classifier(train(texts, good)), list(levels)
+    sample = labelled_sample(docs, labels.where(~held_out(id_col)), label_col, id_col, text_col,
+                             MAX_TRAINING_ROWS, MAX_TRAINING_BYTES, longest)
+    score, levels = _classifier(fitted(sample, train)), list(levels)
     evidence = docs.select(*levels, score(utf8(text_col)).alias("_evidence"))
     sites = cut(site_quality(evidence, levels, "_evidence"))
-    shifts = sites.select(*(F.col(c).alias(f"_{i}") for i, c in enumerate(levels)),
-                          (_odds("site") - _odds("corpus")).alias("_shift"))
-    if sites.count() <= BROADCAST_SITES:
-        shifts = F.broadcast(shifts)
-    same = reduce(operator.and_, (F.col(c).eqNullSafe(F.col(f"_{i}")) for i, c in enumerate(levels)))
-    joined = docs.withColumn("_evidence", score(utf8(text_col))).join(shifts, same, "left")
-    odds = _odds("_evidence") + F.coalesce("_shift", F.lit(0.0))
-    return joined.withColumn(into, 1 / (1 + F.exp(-odds))).drop("_evidence", "_shift", *(f"_{i}" for i in range(len(levels))))
+    own, shift, site = unused(docs, "_own"), unused(docs, "_shift"), [unused(docs, f"_site{i}") for i in range(len(levels))]
+    shifts = sites.select(*(F.col(c).alias(s) for c, s in zip(levels, site)), (_odds("site") - _odds("corpus")).alias(shift))
+    same = reduce(operator.and_, (F.col(c).eqNullSafe(F.col(s)) for c, s in zip(levels, site)))
+    joined = docs.withColumn(own, score(utf8(text_col))).join(shifts, same, "left")
+    odds = _odds(own) + F.coalesce(shift, F.lit(0.0))
+    return joined.withColumn(into, 1 / (1 + F.exp(-odds))).drop(own, shift, *site)

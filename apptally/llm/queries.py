@@ -36,7 +36,8 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What is left of each document without its passages of 400 bytes or more that occur again."""
     kept = repeats.without_repeats(read(spark, sf_dir, "documents"), length=REPEATED_BYTES)
     return kept.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
-                       "kept.n_removed", "kept.n_spans", F.sha2("kept.text", 256).alias("kept_sha256"))
+                       "kept.n_removed", "kept.n_spans", F.sha2("kept.text", 256).alias("kept_sha256"),
+                       repeats.whole_characters("kept.text").alias("kept_text"))
 
 
 def rule_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -24,12 +24,11 @@ from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.functions import arrow_udf
 from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType
 
-from apptally.llm.tables import cut, each, in_small_batches, utf8
+from apptally.llm.tables import cut, each, in_small_batches, unused, utf8
 
 SHARD_BYTES = 1 << 19         # text that one suffix array should hold
 ANCHOR_TEXTS = 1_000          # distinct texts of an anchor that a shard takes
 WINDOWS_PER_BUCKET = 1 << 19  # windows of larger anchors that are compared at once
-MAX_SUFFIXES = 3_000_000      # keeps three ranks within 63 bits
 
 _STEP = 1 << 17
 _PLACE = np.uint64((1 << 19) - 1)
@@ -291,5 +290,6 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     doc: Column = F.xxhash64(id_col, text_col)
     spans = repeated_spans(in_small_batches(docs).select(doc.alias("doc"), utf8(text_col).alias("text")), length)
-    joined = docs.withColumn("_doc", doc).join(spans.select(F.col("doc").alias("_doc"), F.col("spans").alias("_spans")).hint("shuffle_hash"), "_doc", "left")
-    return joined.withColumn(into, _without(utf8(text_col), "_spans")).drop("_doc", "_spans")
+    key, cuts = unused(docs, "_doc"), unused(docs, "_spans")
+    joined = docs.withColumn(key, doc).join(spans.select(F.col("doc").alias(key), F.col("spans").alias(cuts)).hint("shuffle_hash"), key, "left")
+    return joined.withColumn(into, _without(utf8(text_col), cuts)).drop(key, cuts)

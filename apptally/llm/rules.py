@@ -95,7 +95,7 @@ RULES: dict[str, Callable[[Text], bool]] = {
 
 def plan(docs: DataFrame, text_col: str = "text", rules: dict[str, Callable[[Text], bool]] = RULES,
          sample: int = SAMPLE) -> list[str]:
-    """Names of the rules, most rejections per second first, as measured on at most ``sample`` texts."""
+    """Names of the rules, most rejections per second first, as measured on about ``sample`` texts."""
     def trial(batches):
         for batch in batches:
             for name, rule in rules.items():
@@ -105,7 +105,8 @@ def plan(docs: DataFrame, text_col: str = "text", rules: dict[str, Callable[[Tex
                 yield pa.RecordBatch.from_pydict({"rule": [name], "rejected": [rejected],
                                                   "seconds": [time.perf_counter() - began]})
 
-    found = docs.select(utf8(text_col)).limit(sample).mapInArrow(trial, "rule string, rejected long, seconds double") \
+    texts = docs.select(utf8(text_col))
+    found = texts.sample(min(1.0, sample / max(1, texts.count())), 0).mapInArrow(trial, "rule string, rejected long, seconds double") \
         .groupBy("rule").agg(F.sum("rejected").alias("rejected"), F.sum("seconds").alias("seconds")).collect()
     gain = {r["rule"]: (r["rejected"] + 0.5) / (r["seconds"] + 1e-6) for r in found}
     return sorted(rules, key=lambda name: -gain.get(name, 0))

@@ -19,12 +19,12 @@ from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.functions import arrow_udf
 
 from apptally.llm.components import connected_components
-from apptally.llm.tables import cut, each, in_small_batches, utf8
+from apptally.llm.tables import cut, each, in_small_batches, unused, utf8
 
 SEED = 42
-SHARD_POINTS = 20_000     # fingerprints a shard should hold
+SHARD_POINTS = 1 << 18    # fingerprints a shard should hold; few borders mean few copies
 SAMPLE_PER_SHARD = 64     # sampled fingerprints that place each shard's borders
-MAX_SHARDS = 2_048        # bounds that sample, and so what the driver sees
+MAX_SHARDS = 1 << 16      # bounds that sample to 32 MB; enough for 17 billion fingerprints
 PAIRS_AT_ONCE = 1 << 22   # distances computed in one step
 
 _CHUNK = 1 << 16
@@ -220,8 +220,9 @@ def one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     roots = connected_components(_links(prints, bits), "a", "b").withColumnRenamed("node", "print")
     first = prints.join(roots, "print", "left").groupBy(F.coalesce("root", "print").alias("group")).agg(F.min("low")["row"].alias("row"))
     copies = cut(rows.groupBy("row").agg(F.count("*").alias("n")).join(first, "row", "left_semi"))
-    chosen = lambda which: docs.withColumn("_row", row).join(copies.where(which).select(F.col("row").alias("_row")), "_row", "left_semi")
+    key = unused(docs, "_row")
+    chosen = lambda which: docs.withColumn(key, row).join(copies.where(which).select(F.col("row").alias(key)), key, "left_semi")
     kept = chosen("n = 1")
     if not copies.where("n > 1").isEmpty():
-        kept = kept.union(chosen("n > 1").dropDuplicates(["_row"]))
-    return kept.drop("_row")
+        kept = kept.union(chosen("n > 1").dropDuplicates([key]))
+    return kept.drop(key)

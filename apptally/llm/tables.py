@@ -37,6 +37,14 @@ def in_small_batches(df: DataFrame) -> DataFrame:
     return df
 
 
+def unused(df: DataFrame, name: str) -> str:
+    """``name``, with as many underscores before it as make it a new column of ``df``."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name = "_" + name
+    return name
+
+
 def each(column: pa.Array) -> Iterator:
     """Values of an Arrow column, turned into Python objects a few at a time."""
     for k in range(0, len(column), 256):

@@ -65,3 +65,16 @@ def test_few_and_no_rows(spark):
 def test_chi_square_quantile():
     draws = (np.random.default_rng(0).normal(size=(200_000, neighbors.PROJECTED)) ** 2).sum(axis=1)
     assert abs((draws < neighbors.stop_ratio(0.9)).mean() - 0.9) < 0.005
+
+
+def test_the_test_stops_the_search_early():
+    """20,000 vectors in loose clusters, as the embeddings are: most are never verified."""
+    rng = np.random.default_rng(5)
+    vectors = rng.normal(size=(40, 64))[np.arange(20_000) % 40] + 0.7 * rng.normal(size=(20_000, 64))
+    weights = np.random.default_rng(neighbors.SEED).normal(size=(64, neighbors.PROJECTED))
+    ids, queries = np.arange(20_000), vectors[::200]
+    found, verified = neighbors.search(ids, vectors, weights, queries, np.full(100, np.inf), 11, neighbors.stop_ratio())
+    hits = 0
+    for query, (near, _) in zip(queries, found):
+        hits += len(set(near) & set(np.argsort(((vectors - query) ** 2).sum(axis=1), kind="stable")[:11]))
+    assert hits / 1100 >= 0.9 and verified / 100 < 0.5 * 20_000
