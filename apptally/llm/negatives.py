@@ -5,8 +5,8 @@ squared norm less the row's own, gives all candidates the same norm, so that a
 higher score is the same as a smaller distance. A cover tree over these points
 has centers on each level that cover what lies below them within a radius; from
 an anchor's score with a center, the triangle inequality bounds its scores with
-all rows that the center covers. The search takes the most promising center
-first, leaves out those whose bounds miss the wanted window of scores, and
+all rows that the center covers. The search leaves out centers whose bounds miss
+the wanted window of scores, takes the most promising of the rest first, and
 compares the rows of the last level exactly.
 
 The centers of the first level, laid out from a bounded sample, deal the rows to
@@ -16,8 +16,6 @@ one block of anchors.
 
 from __future__ import annotations
 
-from heapq import heappop, heappush
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window, functions as F
@@ -81,38 +79,73 @@ class CoverTree:
         self.center, self.radius = np.array(self.center), np.array(self.radius)
 
 
-def score_bounds(query: np.ndarray, centers: np.ndarray, radii: np.ndarray, most: float) -> tuple[np.ndarray, np.ndarray]:
-    """Lowest and highest inner product of ``query`` with anything of squared norm ``most`` within each radius."""
-    own = float(query @ query)
-    d = np.sqrt(((centers[:, :-1] - query) ** 2).sum(axis=1) + centers[:, -1] ** 2)
-    slack = 1e-9 * (own + most) + 1e-6
+def score_bounds(queries: np.ndarray, centers: np.ndarray, radii: np.ndarray, most: float) -> tuple[np.ndarray, np.ndarray]:
+    """Lowest and highest inner product of each query with anything of squared norm ``most`` within the radius of each center."""
+    own = (queries ** 2).sum(axis=1)[:, None]
+    d = np.sqrt(np.maximum(own + (centers ** 2).sum(axis=1) - 2 * queries @ centers[:, :-1].T, 0))
+    slack = 1e-6 * (own + most) + 1e-6
     return (own + most - (d + radii) ** 2) / 2 - slack, (own + most - np.maximum(d - radii, 0) ** 2) / 2 + slack
 
 
-def descend(tree: CoverTree, ids: np.ndarray, rows: np.ndarray, labels: np.ndarray, query: np.ndarray, label: int, same: bool,
-            low: float, high: float, k: int, most: float) -> tuple[list[tuple[int, int]], int]:
-    """The ``k`` best ``(-score, id)`` within ``[low, high]`` among rows that have the label, or another one; and how many rows were compared."""
-    best: list[tuple[int, int]] = []
-    seen, heap, exact = 0, [(-_FAR, 0)], query.astype(rows.dtype)
-    query = query.astype(float)
-    while heap:
-        bound, node = heappop(heap)
-        if -bound < low or len(best) == k and -bound < -best[-1][0]:
-            break
-        if tree.leaf[node]:
-            at = tree.below[node]
-            at = at[(labels[at] == label) == same]
-            seen += len(at)
-            scores = rows[at] @ exact
-            fits = (scores >= low) & (scores <= high)
-            if len(best) == k:
-                fits &= scores >= -best[-1][0]
-            best = sorted(best + list(zip((-scores[fits]).astype(np.int64).tolist(), ids[at[fits]].tolist())))[:k]
-            continue
+def reached(tree: CoverTree, queries: np.ndarray, low: np.ndarray, high: np.ndarray, most: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``(query, leaf, highest score there)`` for all leaves that the bounds of every level leave within a query's window, best first."""
+    everyone = np.arange(len(queries))
+    found, waiting = [], [(0, everyone)]
+    if tree.leaf[0]:
+        found, waiting = [(everyone, np.zeros_like(everyone), high)], []
+    while waiting:
+        node, who = waiting.pop()
         inner = tree.below[node]
-        least, top = score_bounds(query, tree.center[inner.start:inner.stop], tree.radius[inner.start:inner.stop], most)
-        for i in np.flatnonzero((top >= low) & (least <= high)).tolist():
-            heappush(heap, (-min(float(top[i]), high), inner.start + i))
+        least, top = score_bounds(queries[who], tree.center[inner.start:inner.stop], tree.radius[inner.start:inner.stop], most)
+        fits = (top >= low[who, None]) & (least <= high[who, None])
+        for k, child in enumerate(inner):
+            some = np.flatnonzero(fits[:, k])
+            if not len(some):
+                continue
+            if tree.leaf[child]:
+                found.append((who[some], np.full(len(some), child), np.minimum(top[some, k], high[who[some]])))
+            else:
+                waiting.append((child, who[some]))
+    if not found:
+        return everyone[:0], everyone[:0], high[:0]
+    who, leaf, top = map(np.concatenate, zip(*found))
+    order = np.lexsort((-top, who))
+    return who[order], leaf[order], top[order]
+
+
+def _first(keys: np.ndarray) -> np.ndarray:
+    """The place of each element among its equals, in a sorted array."""
+    return np.arange(len(keys)) - np.searchsorted(keys, keys)
+
+
+def descend(tree: CoverTree, ids: np.ndarray, rows: np.ndarray, labels: np.ndarray, queries: np.ndarray, asked: np.ndarray, same: bool,
+            low: np.ndarray, high: np.ndarray, k: int, most: float) -> tuple[tuple[np.ndarray, np.ndarray, np.ndarray], int]:
+    """``(query, score, id)`` of each query's ``k`` best rows within ``[low, high]`` that have its label, or another one; and how many such rows were compared.
+
+    All queries go down the tree together. Each opens its most promising leaves
+    first, twice as many every turn, and none that can't beat the ``k`` it has.
+    """
+    who, leaf, top = reached(tree, queries.astype(float), low, high, most)
+    turn = np.log2(_first(who) + 1).astype(int)
+    least, seen, exact = low.astype(float), 0, queries.astype(rows.dtype)
+    best = (np.zeros(0, np.int64), np.zeros(0, rows.dtype), np.zeros(0, np.int64))
+    for now in range(turn.max(initial=-1) + 1):
+        due = np.flatnonzero((turn == now) & (top >= least[who]))
+        due = due[np.argsort(leaf[due], kind="stable")]
+        found = [best]
+        for some in np.split(due, np.flatnonzero(np.diff(leaf[due])) + 1) if len(due) else ():
+            at, to = tree.below[leaf[some[0]]], who[some]
+            wanted = (labels[at] == asked[to, None]) == same
+            scores = exact[to] @ rows[at].T
+            q, r = np.nonzero(wanted & (scores >= least[to, None]) & (scores <= high[to, None]))
+            found.append((to[q], scores[q, r], ids[at[r]]))
+            seen += int(wanted.sum())
+        q, score, i = map(np.concatenate, zip(*found))
+        order = np.lexsort((i, -score, q))
+        place = _first(q[order])
+        best = tuple(x[order[place < k]] for x in (q, score, i))
+        last = order[place == k - 1]
+        least[q[last]] = np.maximum(least[q[last]], score[last])
     return best, seen
 
 
@@ -162,25 +195,25 @@ class Candidates:
         def reach(first: bool):
             def run(batches):
                 for part in batches:
-                    to = []
-                    for v, low, high in zip(part["v"], part["low"], part["high"]):
-                        least, top = score_bounds(np.asarray(v, float), centers, radii, most)
-                        fits = np.flatnonzero((top >= low) & (least <= high))
-                        best = fits[np.argmax(np.minimum(top[fits], high))] if len(fits) else -1
-                        to.append([int(numbers[c]) for c in fits if (c == best) == first])
-                    part["center"] = to
+                    if not len(part):
+                        continue
+                    low, high = (part[c].to_numpy()[:, None] for c in ("low", "high"))
+                    least, top = score_bounds(_matrix(part["v"]).astype(float), centers, radii, most)
+                    fits = (top >= low) & (least <= high)
+                    best = np.where(fits, np.minimum(top, high), -_FAR).argmax(axis=1)
+                    chosen = fits & ((np.arange(len(numbers)) == best[:, None]) == first)
+                    part["center"] = [numbers[c].tolist() for c in chosen]
                     yield part
             return run
 
         def visit(own: pd.DataFrame, guests: pd.DataFrame) -> pd.DataFrame:
-            found = []
-            if len(own) and len(guests):
-                rows, ids, labels = _matrix(own["v"]).astype(number), own["i"].to_numpy(), own["label"].to_numpy()
-                tree = CoverTree(augment(rows.astype(float), most))
-                for q, v, label, low, high in zip(*(guests[c] for c in ("q", "v", "label", "low", "high"))):
-                    best, _ = descend(tree, ids, rows, labels, np.asarray(v), label, same, low, high, k, most)
-                    found += [(q, high, i, -s) for s, i in best]
-            return pd.DataFrame(found, columns=["q", "high", "i", "score"])
+            if not len(own) or not len(guests):
+                return pd.DataFrame({"q": [], "high": [], "i": [], "score": []})
+            rows = _matrix(own["v"]).astype(number)
+            low, high = guests["low"].to_numpy(), guests["high"].to_numpy()
+            (asker, score, i), _ = descend(CoverTree(augment(rows.astype(float), most)), own["i"].to_numpy(), rows, own["label"].to_numpy(),
+                                           _matrix(guests["v"]), guests["label"].to_numpy(), same, low, high, k, most)
+            return pd.DataFrame({"q": guests["q"].to_numpy()[asker], "high": high[asker], "i": i, "score": score.astype(np.int64)})
 
         blocks = -(-asked.count() // BLOCK) or 1
         key = ["center", "portion", "block"]

@@ -71,8 +71,11 @@ def test_the_tree_leaves_most_rows_out():
     ids, labels = np.arange(len(rows)), np.array([x for *_, x in rows])
     most = float((points ** 2).sum(axis=1).max())
     tree = negatives.CoverTree(negatives.augment(points, most))
-    seen = [negatives.descend(tree, ids, points, labels, points[a], labels[a], True, -np.inf, np.inf, 6, most)[1] for a in range(0, 20_000, 400)]
-    assert np.mean(seen) < 0.5 * len(rows) / 4
+    asked = np.arange(0, 20_000, 400)
+    open_end = np.full(len(asked), np.inf)
+    found, seen = negatives.descend(tree, ids, points, labels, points[asked], labels[asked], True, -open_end, open_end, 6, most)
+    assert len(found[0]) == 6 * len(asked)
+    assert seen / len(asked) < 0.5 * len(rows) / 4
     for node, below in enumerate(tree.below):
         if tree.leaf[node]:
             assert (np.sqrt(((tree.points[below] - tree.center[node]) ** 2).sum(axis=1)) <= tree.radius[node]).all()
