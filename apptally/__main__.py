@@ -4,7 +4,11 @@
     python -m apptally run top_countries --data /data/installs --param k=10 --show 20
     python -m apptally run stats_documents --data /data/installs --out /data/out/docs
     python -m apptally live ranked --kafka broker:9092 --stores /data/stores --checkpoint /data/ck
+    python -m apptally live lifetime --kafka broker:9092 --stores /data/lifetime --checkpoint /data/ck3
     python -m apptally follow com.example.app --changes /data/changes --out /data/feed --checkpoint /data/ck2
+
+With ``--changes`` the ranked job also writes the change table that ``follow``
+reads, and with ``--follow`` it serves a first subscriber itself.
 """
 
 from __future__ import annotations
@@ -18,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from apptally.plans import catalog
 from apptally.session import build_session
 from apptally.sources.messages import TOPIC, file_messages, kafka_messages
-from apptally.streaming import changes, live
+from apptally.streaming import changes, lifetime, live
 
 
 def _param(text: str) -> tuple[str, object]:
@@ -30,13 +34,29 @@ def _param(text: str) -> tuple[str, object]:
 
 
 def _start_live(spark: SparkSession, args: argparse.Namespace) -> StreamingQuery:
-    """The ranked or uncut job over a Kafka topic or a folder of landed broker records."""
+    """One of the live jobs over a Kafka topic or a folder of landed broker records."""
     messages = kafka_messages(spark, args.kafka, args.topic) if args.kafka else file_messages(spark, args.folder)
+    if args.job == "lifetime":
+        return lifetime.start_lifetime_install_stream(spark, messages, args.stores, args.checkpoint, available_now=args.once)
     options = {"allowance": args.allowance, "available_now": args.once}
     if args.job == "uncut":
         return live.start_uncut_install_stream(spark, messages, args.stores, args.checkpoint, **options)
     return live.start_ranked_install_stream(spark, messages, args.stores, args.checkpoint,
-                                            reset=args.reset, **options)
+                                            reset=args.reset, changes=args.changes, **options)
+
+
+def _live(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a live job, and with ``--follow`` a subscriber beside it, until either ends."""
+    running = _start_live(spark, args)
+    if args.once or not args.follow:
+        running.awaitTermination()
+    if args.follow:
+        follower = changes.start_subscription(spark, args.changes, args.follow, args.feed, f"{args.checkpoint}/follow={args.follow}",
+                                              available_now=args.once)
+        if args.once:
+            follower.awaitTermination()
+        else:
+            spark.streams.awaitAnyTermination()
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -50,7 +70,7 @@ def main(argv: list[str] | None = None) -> None:
     run.add_argument("--out", help="write the result as Parquet to this path")
     run.add_argument("--show", type=int, default=20, help="rows to print when not writing")
     job = sub.add_parser("live", help="start a live job that keeps the stats stores up to date")
-    job.add_argument("job", choices=("ranked", "uncut"))
+    job.add_argument("job", choices=("ranked", "uncut", "lifetime"))
     source = job.add_mutually_exclusive_group(required=True)
     source.add_argument("--kafka", help="bootstrap servers of the broker")
     source.add_argument("--folder", help="folder of landed broker records (Parquet)")
@@ -59,6 +79,9 @@ def main(argv: list[str] | None = None) -> None:
     job.add_argument("--allowance", type=float, default=live.DEFAULT_ALLOWANCE,
                      help="seconds a record may be late")
     job.add_argument("--reset", action="store_true", help="ranked: start with empty stores instead of resuming")
+    job.add_argument("--changes", help="ranked: folder of the change table to write")
+    job.add_argument("--follow", metavar="APP", help="ranked: also send this app's documents and changes to --feed")
+    job.add_argument("--feed", help="folder for the envelopes of --follow")
     follow = sub.add_parser("follow", help="write one app's stored documents, then each change, as envelopes")
     follow.add_argument("app")
     follow.add_argument("--changes", required=True, help="folder of the change table")
@@ -69,6 +92,10 @@ def main(argv: list[str] | None = None) -> None:
     for p in (run, job, follow):
         p.add_argument("--master", help="Spark master, e.g. local[8]; default from spark-submit")
     args = parser.parse_args(argv)
+    if args.command == "live" and (args.changes or args.follow) and args.job != "ranked":
+        parser.error("only the ranked job writes a change table")
+    if args.command == "live" and args.follow and not (args.changes and args.feed):
+        parser.error("--follow needs --changes and --feed")
 
     if args.command == "list":
         for name in catalog.names():
@@ -77,7 +104,7 @@ def main(argv: list[str] | None = None) -> None:
         return
     spark = build_session(args.master)
     if args.command == "live":
-        _start_live(spark, args).awaitTermination()
+        _live(spark, args)
         return
     if args.command == "follow":
         changes.start_subscription(spark, args.changes, args.app, args.out, args.checkpoint,

@@ -75,6 +75,11 @@ _QUERIES = {
     "window_rollup": "stores:window_rollup",
     "panel_series": "stores:panel_series",
     "store_ensure": "lifecycle:store_ensure",
+    "country_repair": "installs:country_repair",
+    "install_floods": "installs:install_floods",
+    "app_report": "installs:app_report",
+    "install_cube": "installs:install_cube",
+    "retry_inflation": "messages:retry_inflation",
 }
 
 

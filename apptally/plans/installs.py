@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from apptally.functions.windows import DEFAULT_WINDOW_SECONDS
-from apptally.operators import counts, documents, events, heavy_hitters, monitoring, ranking
+from apptally.operators import counts, dimensions, documents, events, heavy_hitters, inflation, monitoring, ranking, reports
 from apptally.operators.dimensions import country_lookup
 from apptally.sources.tables import read_table
 
@@ -155,3 +155,23 @@ def geo_cut_loss(spark: SparkSession, base_dir: str, size: float = DEFAULT_WINDO
                  k: int = ranking.GEO_TOP_K) -> DataFrame:
     """Per window and app, country counts the global top-k cut keeps and drops."""
     return monitoring.geo_cut_loss(_events(spark, base_dir), size, k)
+
+
+def country_repair(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each event with the country code the map knows, despite case, spaces or a name in its place."""
+    return dimensions.country_repair(_events(spark, base_dir), read_table(spark, base_dir, "countries"))
+
+
+def install_floods(spark: SparkSession, base_dir: str, span: float = 60.0, limit: int = 5) -> DataFrame:
+    """Addresses that install the same app many times within a minute, a sign of faked installs."""
+    return inflation.install_floods(_events(spark, base_dir), span, limit)
+
+
+def app_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every app's installs, rank, share, leading country and device, addresses and busiest minute."""
+    return reports.app_report(_events(spark, base_dir))
+
+
+def install_cube(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Installs and addresses by app, country and device type, with all subtotals."""
+    return reports.install_cube(_events(spark, base_dir))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from apptally.functions.windows import DEFAULT_WINDOW_SECONDS
+from apptally.operators import inflation
 from apptally.operators import messages as m
 from apptally.operators.counts import stacked_window_counts
 from apptally.operators.documents import fold_documents, latest_documents, surviving_counts
@@ -89,3 +90,8 @@ def store_backfill(spark: SparkSession, base_dir: str, size: float = DEFAULT_WIN
     else:
         docs = fold_documents(counts.where(F.col("measure").isin("geo", "total")))
     return latest_documents(docs)
+
+
+def retry_inflation(spark: SparkSession, base_dir: str, gap: float = 1.0) -> DataFrame:
+    """Per app, how many of its counted installs are producer retries."""
+    return inflation.retry_inflation(_messages(spark, base_dir), gap)

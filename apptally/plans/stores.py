@@ -44,7 +44,7 @@ def store_upsert(spark: SparkSession, base_dir: str, store_root: str | None = No
     latest = stores.store_upsert(_writes(spark, base_dir))
     latest.write.parquet(out)
     written = spark.read.schema(latest.schema).parquet(out)
-    ks = KeyedStores(spark, root)
+    ks = KeyedStores(spark, root, compact_every=1)   # each store is written as a new complete snapshot
     for r in written.groupBy("store").agg(F.max("batch_id").alias("newest")).collect():
         ks.upsert(r.store, written.where(F.col("store") == r.store), r.newest, "write log")
     return written

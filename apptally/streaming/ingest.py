@@ -4,24 +4,15 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from apptally.functions.payload import EVENT_FIELDS
 from apptally.operators.messages import RECORD_ID, classify
-from apptally.sources.stores import KeyedStores
 from apptally.streaming.common import job_id, with_trigger
-
-OFFSETS_PER_RANGE = 1 << 16
-_RANGE = ["topic", "partition", "range"]
-_SPANS = "array<struct<low:bigint,high:bigint>>"
-LANDED_SCHEMA = T.StructType([
-    T.StructField("topic", T.StringType()), T.StructField("partition", T.IntegerType()),
-    T.StructField("range", T.LongType()),
-    T.StructField("spans", T.ArrayType(T.StructType([
-        T.StructField("low", T.LongType()), T.StructField("high", T.LongType())])))])
+from apptally.streaming.offsets import LandedOffsets
 
 _KEY_FIELDS = [T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType()),
                T.StructField("ts", T.TimestampType())]
@@ -32,9 +23,7 @@ QUARANTINE_SCHEMA = T.StructType(_KEY_FIELDS + [T.StructField("reason", T.String
 class IngestWriter:
     """foreachBatch handler writing a micro-batch's events and quarantined records.
 
-    A record lands once, however late it comes and whichever job delivers it:
-    the offsets landed so far are kept as spans per topic, partition and range
-    of offsets, in a keyed store of which a batch reads only its own ranges.
+    A record lands once, however late it comes and whichever job delivers it.
     Both tables are partitioned by job and micro-batch and written in
     dynamic-overwrite mode, so a batch that failed half-way rewrites its own part.
     """
@@ -44,50 +33,26 @@ class IngestWriter:
         self.events_path = events_path
         self.quarantine_path = quarantine_path
         self.checkpoint = checkpoint
-        self.landed = KeyedStores(spark, f"{events_path.rstrip('/')}_offsets", LANDED_SCHEMA, tuple(_RANGE))
+        self.landed = LandedOffsets(spark, f"{events_path.rstrip('/')}_offsets")
 
     @staticmethod
     def _write(df: DataFrame, path: str) -> None:
         (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("job", "batch").parquet(path))
 
-    def _spans(self, new: DataFrame, known: DataFrame) -> DataFrame:
-        """``known`` with the offsets in ``new``; touching spans become one."""
-        island = F.col("offset") - F.row_number().over(Window.partitionBy(*_RANGE).orderBy("offset"))
-        added = new.select(*_RANGE, "offset").distinct().withColumn("island", island).groupBy(*_RANGE, "island").agg(
-            F.struct(F.min("offset").alias("low"), F.max("offset").alias("high")).alias("span"))
-        spans = added.select(*_RANGE, "span").unionByName(known.select(*_RANGE, F.explode("spans").alias("span")))
-        joined = F.aggregate(
-            F.array_sort(F.collect_list("span")), F.array().cast(_SPANS),
-            lambda done, s: F.when((F.size(done) > 0) & (s["low"] <= F.try_element_at(done, F.lit(-1))["high"] + 1), F.concat(
-                F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(0))),
-                F.array(F.struct(F.try_element_at(done, F.lit(-1))["low"].alias("low"),
-                                 F.greatest(F.try_element_at(done, F.lit(-1))["high"], s["high"]).alias("high"))))
-            ).otherwise(F.concat(done, F.array(s))))
-        return spans.groupBy(*_RANGE).agg(joined.alias("spans"))
-
     @cached_property
     def job(self) -> str:
         return job_id(self.spark, self.checkpoint)
 
+    def land(self, new: DataFrame, batch_id: int) -> None:
+        new = new.withColumns({"job": F.lit(self.job), "batch": F.lit(batch_id)})
+        self._write(new.where(F.col("reason").isNull()).select(
+            "partition", "offset", "ts", *EVENT_FIELDS, "job", "batch"), self.events_path)
+        self._write(new.where(F.col("reason").isNotNull()).select(
+            "partition", "offset", "ts", "reason", "payload", "job", "batch"), self.quarantine_path)
+
     def __call__(self, records: DataFrame, batch_id: int) -> None:
-        job = self.job
-        if self.landed.applied("landed", batch_id, job):
-            return
-        r = records.distinct().withColumn("range", F.floor(F.col("offset") / OFFSETS_PER_RANGE)).persist()
-        try:
-            known = self.landed.current("landed", r.select(*_RANGE).distinct())
-            before = F.exists("spans", lambda s: F.col("offset").between(s["low"], s["high"]))
-            new = r.join(known, _RANGE, "left").where(~F.coalesce(before, F.lit(False))) \
-                .withColumns({"job": F.lit(job), "batch": F.lit(batch_id)}).persist()
-            self._write(new.where(F.col("reason").isNull()).select(
-                "partition", "offset", "ts", *EVENT_FIELDS, "job", "batch"), self.events_path)
-            self._write(new.where(F.col("reason").isNotNull()).select(
-                "partition", "offset", "ts", "reason", "payload", "job", "batch"), self.quarantine_path)
-            self.landed.upsert("landed", self._spans(new, known), batch_id, job)
-            new.unpersist()
-        finally:
-            r.unpersist()
+        self.landed.take(records, batch_id, self.job, lambda new: self.land(new, batch_id))
 
 
 def start_install_ingest(messages: DataFrame, events_path: str, quarantine_path: str,

@@ -9,6 +9,7 @@ from apptally.plans import stores as store_plans
 from apptally.sources.stores import KeyedStores
 from apptally.sources.tables import SCHEMAS, read_stream
 from apptally.streaming import changes, ingest, live, windows
+from apptally.streaming.offsets import LANDED_SCHEMA
 from tests.helpers import at, events_df
 from tests.test_streaming import _closing_event, _closing_message, _finish, _land, _messages
 
@@ -63,7 +64,7 @@ def test_ingest_lands_late_records_once_over_all_jobs(spark, tmp):
     got = sorted((r.offset, r.appId) for r in ingest.read_events(spark, f"{tmp}/events").collect())
     assert got == [(i, "a") for i in range(5)] + [(5, "b"), (6, "b"), (7, "late")]
     assert ingest.read_quarantine(spark, f"{tmp}/quarantine").count() == 0
-    spans = KeyedStores(spark, f"{tmp}/events_offsets", ingest.LANDED_SCHEMA, ("topic", "partition", "range")).current("landed")
+    spans = KeyedStores(spark, f"{tmp}/events_offsets", LANDED_SCHEMA, ("topic", "partition", "range")).current("landed")
     assert [[tuple(s) for s in r.spans] for r in spans.collect()] == [[(0, 7)]]
 
 

@@ -4,6 +4,7 @@ import json
 import tempfile
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from apptally.functions.maps import canonical
@@ -72,17 +73,11 @@ def _stores(spark, root):
 
 
 class CrashOnce(live.StoreWriter):
-    crash_batch, crashed = 1, False
+    """Fails after the first store write, with the other stores of that batch unwritten."""
 
-    def __call__(self, c, batch_id):
-        self.batch = batch_id
-        super().__call__(c, batch_id)
-
-    def write_store(self, store, docs, version):
-        super().write_store(store, docs, version)
-        if self.batch == self.crash_batch and not self.crashed:
-            self.crashed = True
-            raise RuntimeError("failure injected by the test")
+    def write_store(self, store, docs, batch_id):
+        super().write_store(store, docs, batch_id)
+        raise RuntimeError("failure injected by the test")
 
 
 def test_ranked_job_survives_restarts(spark, tmp):
@@ -95,7 +90,7 @@ def test_ranked_job_survives_restarts(spark, tmp):
     _finish(live.start_ranked_install_stream(spark, read_stream(spark, land1, "install_messages", 1),
                                              f"{tmp}/a/stores", f"{tmp}/a/ck", 5, available_now=True))
     straight = _stores(spark, f"{tmp}/a/stores")
-    # stopped after each file, crashed once inside a batch
+    # stopped after each file, crashed inside the batch that writes the stores
     land2 = f"{tmp}/b/land"
 
     def start(reset, writer=live.StoreWriter):
@@ -107,11 +102,16 @@ def test_ranked_job_survives_restarts(spark, tmp):
     _finish(start(True))
     _land(msgs.where("offset >= 5"), land2)
     _land(msgs.where("offset >= 8"), land2)       # a consumer replay
-    q = start(False, CrashOnce)
-    q.awaitTermination() if q.exception() is None else None
     _finish(start(False))
     _land(_closing_message(spark, 60_000, 100), land2)
+    with pytest.raises(StreamingQueryException, match="failure injected by the test"):
+        start(False, CrashOnce).awaitTermination()
+    half = _stores(spark, f"{tmp}/b/stores")
+    assert {r[0] for r in half} == {"geo_stats"}
+    # the batch comes again: the store that has it must not take it twice
+    versions = KeyedStores(spark, f"{tmp}/b/stores")._head("geo_stats")["version"]
     _finish(start(False))
+    assert KeyedStores(spark, f"{tmp}/b/stores")._head("geo_stats")["version"] == versions
     assert _stores(spark, f"{tmp}/b/stores") == straight
     geo = {r[1]: r[2] for r in straight if r[0] == "geo_stats"}
     assert geo == {"a": "[('IL', 1)]", "b": "[('FR', 2)]"}
