@@ -13,8 +13,7 @@ from pyspark.sql import types as T
 EVENT_FIELDS = ("appId", "ip", "deviceType", "country", "city")
 _CORRUPT = "_corrupt"
 
-# Each field is read as text: a JSON string gives its decoded value, a number,
-# object or array its JSON text, a missing field or JSON null gives null.
+# Each field is read as text; a missing field or JSON null gives null.
 PAYLOAD_SCHEMA = T.StructType(
     [T.StructField(f, T.StringType()) for f in EVENT_FIELDS]
     + [T.StructField(_CORRUPT, T.StringType())])
@@ -44,6 +43,42 @@ def parse_payload(text: str | Column) -> Column:
     return F.from_json(c, PAYLOAD_SCHEMA, PARSE_OPTIONS)
 
 
+# JSON tokens: strings, brackets and separators, white space, numbers and literals.
+_TOKENS = r'''"[^"\\]*+(?:\\.[^"\\]*+)*+"|[{}\[\]:,]|\s+|[^\s{}\[\]:,"]+'''
+_MAY_CHANGE = '"(?:' + "|".join(EVENT_FIELDS) + r')"\s*:\s*[-0-9{\[]'
+_CLOSED = -1 << 30
+
+
+def written_values(text: str | Column) -> Column:
+    """The object's values exactly as the text has them, as an array of ``(name, text)``.
+
+    The parser gives a number, object or array in a form of its own (1.50 as 1.5).
+    Null unless an event field may hold such a value, which few payloads do.
+    """
+    t = F.col(text) if isinstance(text, str) else text
+    start = F.struct(F.lit(0).alias("depth"), F.lit(None).cast("string").alias("name"), F.lit(None).cast("string").alias("text"),
+                     F.array().cast("array<struct<name:string,text:string>>").alias("found"))
+
+    def step(s: Column, token: Column) -> Column:
+        top, inside = s["depth"] == 1, s["text"].isNotNull()
+        ends = top & inside & token.isin(",", "}")
+        depth = (F.when(top & (token == "}"), F.lit(_CLOSED)).when(token.isin("{", "["), s["depth"] + 1)
+                 .when(token.isin("}", "]"), s["depth"] - 1).otherwise(s["depth"]))
+        name = F.when(top & ~inside & token.startswith('"'), token).otherwise(s["name"])
+        value = F.when(top & ~inside & (token == ":"), F.lit("")).when(inside & ~ends, F.concat(s["text"], token))
+        found = F.when(ends, F.concat(s["found"], F.array(F.struct(s["name"].alias("name"), F.btrim(s["text"], F.lit(" \t\r\n")).alias("text")))))
+        return F.struct(depth.alias("depth"), name.alias("name"), value.alias("text"), found.otherwise(s["found"]).alias("found"))
+
+    tokens = F.regexp_extract_all(t, F.lit(_TOKENS), F.lit(0))
+    return F.when(t.rlike(_MAY_CHANGE), F.aggregate(tokens, start, step, lambda s: s["found"]))
+
+
+def field_text(parsed: Column, written: Column, field: str) -> Column:
+    """A field's text: a string's decoded value, a number, object or array as written."""
+    last = F.try_element_at(F.filter(written, lambda v: v["name"] == f'"{field}"'), F.lit(-1))["text"]
+    return F.when(last.rlike(r"^[-0-9{\[]"), last).otherwise(parsed[field])
+
+
 def parsed_ok(text: str | Column, parsed: str | Column) -> Column:
     """True when the text is present and parsed into an object without corruption."""
     t = F.col(text) if isinstance(text, str) else text

@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from apptally.functions.payload import (EVENT_FIELDS, exact_field_set, is_blank,
+from apptally.functions.payload import (EVENT_FIELDS, exact_field_set, field_text, is_blank,
                                         is_json_non_object, parse_payload, parsed_ok,
-                                        payload_text)
+                                        payload_text, written_values)
 from apptally.functions.windows import DEFAULT_WINDOW_SECONDS, flatten_window, window_of
 from apptally.operators.ordered import prefix_max_before
 
@@ -45,12 +45,12 @@ def classify(messages: DataFrame, strict: bool = False) -> DataFrame:
     # column would be pushed below it with the parse inlined into every
     # branch of ``reason``, parsing each payload several times; a filter
     # cannot move below a generator, so each payload is parsed once.
-    d = d.select("*", F.inline(F.array(F.struct(parse_payload("payload").alias("_p")))))
+    d = d.select("*", F.inline(F.array(F.struct(parse_payload("payload").alias("_p"), written_values("payload").alias("_w")))))
     ok = parsed_ok("payload", "_p")
     if strict:
         ok = ok & exact_field_set("payload")
     d = d.withColumn("ok", ok)
-    fields = [F.when(F.col("ok"), F.col("_p")[f]).alias(f) for f in EVENT_FIELDS]
+    fields = [F.when(F.col("ok"), field_text(F.col("_p"), F.col("_w"), f)).alias(f) for f in EVENT_FIELDS]
     reason = (F.when(F.col("payload").isNull(), F.lit("null_value"))
               .when(is_blank("payload"), F.lit("empty"))
               .when(~F.col("ok") & is_json_non_object("payload"), F.lit("not_object"))

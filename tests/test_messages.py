@@ -50,6 +50,17 @@ def test_city_object_keeps_json_text(spark):
     assert r.city == '{"n":1}'
 
 
+def test_values_keep_the_text_they_were_written_in(spark):
+    """Numbers, objects and arrays exactly as sent; strings decoded; only the top level counts."""
+    cases = {'{"appId": 1.50, "ip": 1e3, "city": {"n": 1}}': ("1.50", "1e3", '{"n": 1}'),
+             '{"city":{"appId": 9, "x": ["}", {"ip": 2.0}]} , "appId" :\n-0.10 ,"ip":[1, 2.0 ]} {"appId": 5.0}': ("-0.10", "[1, 2.0 ]", '{"appId": 9, "x": ["}", {"ip": 2.0}]}'),
+             '{"appId": "say \\"hi\\": 1.0", "ip": true, "city": 12345678901234567890.0}': ('say "hi": 1.0', "true", "12345678901234567890.0"),
+             '{"x": {"appId": 1.0}, "appId": "a", "ip": null}': ("a", None, None),
+             '{"appId": 1.0, "city": "' + "x" * 20_000 + '"}': ("1.0", None, "x" * 20_000)}
+    got = messages.parse_events(_records(spark, list(cases))).orderBy("offset").collect()
+    assert [(r.appId, r.ip, r.city) for r in got] == list(cases.values())
+
+
 def test_strict_schema_rejects_unknown_and_missing(spark):
     df = _records(spark, [OK, OK[:-1] + ',"extra":1}', '{"appId":"a"}',
                           OK.replace('"US"', "null")])

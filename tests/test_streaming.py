@@ -272,22 +272,25 @@ def test_envelopes_follow_the_change_table(spark, tmp):
     assert got == want and len(got) == 4
 
 
-def test_progress_table_reports_late_rows(spark, tmp):
-    from apptally.streaming.common import progress_table
+def test_progress_log_counts_late_records(spark, tmp):
+    from apptally.streaming.progress import ProgressLog, late_records, read_progress
 
-    ev = events_df(spark, GOLDEN)
     land = f"{tmp}/land"
-    _land(ev, land)
-    # a made-up event far later, then one older than the allowance: dropped as late
-    _land(events_df(spark, [(60_000, "a", "US", "phone")]).withColumn("event_id", F.lit(100).cast("bigint")), land)
-    _land(events_df(spark, [(1_000, "a", "US", "phone")]).withColumn("event_id", F.lit(101).cast("bigint")), land)
-    _land(events_df(spark, [(59_000, "a", "US", "phone")]).withColumn("event_id", F.lit(102).cast("bigint")), land)
-    q = windows.start_stream_windows(read_stream(spark, land, "install_events", 1), f"{tmp}/out",
-                                     f"{tmp}/ck", allowance=5, available_now=True)
-    _finish(q)
-    rep = progress_table(spark, q)
-    assert rep.agg(F.sum("dropped_late")).first()[0] == 1
-    assert rep.count() >= 4
+    _land(_messages(spark, GOLDEN), land)
+    # a made-up install far later, then one older than the allowance: dropped as late
+    for offset, ms in [(100, 60_000), (101, 1_000), (102, 59_000)]:
+        _land(_messages(spark, [(ms, "a", "US", "phone")], offset), land)
+    log = ProgressLog(spark, f"{tmp}/progress", "late test")
+    spark.streams.addListener(log)
+    try:
+        log.finish(live.start_ranked_install_stream(spark, read_stream(spark, land, "install_messages", 1), f"{tmp}/stores", f"{tmp}/ck", 5,
+                                                    available_now=True, name="late test"))
+    finally:
+        spark.streams.removeListener(log)
+    progress = read_progress(spark, f"{tmp}/progress")
+    assert progress.agg(F.sum("input_rows")).first()[0] == len(GOLDEN) + 3
+    late = late_records(progress).collect()
+    assert [r.dropped_late for r in late] == [1] and late[0].watermark == at(55_000)
 
 
 def test_backfill_equals_live_job(spark, tmp):
