@@ -165,8 +165,10 @@ def train(pages: list[str]) -> Scores:
 def main_text(pages: DataFrame, html_col: str = "html", keep_cols: tuple[str, ...] = ("page_id", "url")) -> DataFrame:
     """``keep_cols`` with the page's main ``text`` and its length ``n_chars`` in characters.
 
-    Null and empty pages, and pages without content, have an empty text. Every
-    row is read by itself, repeated ones too.
+    The weights are learned from the first ``TRAINING_PAGES`` pages that mark an
+    article and have at most ``TRAINING_PAGE_BYTES``; the text is taken from all
+    pages, whole. Null and empty pages, and pages without content, have an empty
+    text. Every row is read by itself, repeated ones too. Other columns are ignored.
     """
     labelled = in_small_batches(pages).where(F.octet_length(html_col) <= TRAINING_PAGE_BYTES).where(F.col(html_col).contains(f"<{LABEL}")) \
         .select(html_col).limit(TRAINING_PAGES).collect()

@@ -20,11 +20,11 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.functions import arrow_udf
 from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType
 
-from apptally.llm.tables import cut, each, in_small_batches, unused, utf8
+from apptally.llm.tables import cut, each, in_small_batches, row_hash, unused, utf8
 
 SHARD_BYTES = 1 << 19         # text that one suffix array should hold
 ANCHOR_TEXTS = 1_000          # distinct texts of an anchor that a shard takes
@@ -230,11 +230,11 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
     """``(doc, spans)`` for rows ``(doc, text)``: ``[from, to)`` of bytes that a repeated string of ``length`` covers."""
     def find(batches):
         for batch in batches:
-            docs = batch.column(0).to_numpy()
+            docs = batch.column(0)
             for owner, *columns in runs(each(batch.column(1)), length):
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in (docs[owner], *columns)], ["doc", "anchor", "whole", "first", "windows"])
+                yield pa.RecordBatch.from_arrays([docs.take(pa.array(owner)), *map(pa.array, columns)], ["doc", "anchor", "whole", "first", "windows"])
 
-    found = cut(texts.mapInArrow(find, "doc long, anchor long, whole long, first long, windows long"))
+    found = cut(texts.mapInArrow(find, "doc struct<a: long, b: long>, anchor long, whole long, first long, windows long"))
     shared = found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
     found = cut(found.join(shared, "anchor"))
     distinct = found.groupBy("anchor", "whole").agg(F.count("*").alias("n"), F.min(F.struct("doc", "first", "windows")).alias("place"))
@@ -288,7 +288,7 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     included. Null texts count as empty and matches never cross rows. A column
     named ``into`` is replaced. Rows are told apart by a hash of id and text.
     """
-    doc: Column = F.xxhash64(id_col, text_col)
+    doc = row_hash(id_col, text_col)
     spans = repeated_spans(in_small_batches(docs).select(doc.alias("doc"), utf8(text_col).alias("text")), length)
     key, cuts = unused(docs, "_doc"), unused(docs, "_spans")
     joined = docs.withColumn(key, doc).join(spans.select(F.col("doc").alias(key), F.col("spans").alias(cuts)).hint("shuffle_hash"), key, "left")

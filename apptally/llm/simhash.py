@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.functions import arrow_udf
 
 from apptally.llm.components import connected_components
-from apptally.llm.tables import cut, each, in_small_batches, unused, utf8
+from apptally.llm.tables import cut, each, in_small_batches, row_hash, unused, utf8
 
 SEED = 42
 SHARD_POINTS = 1 << 18    # fingerprints a shard should hold; few borders mean few copies
@@ -214,7 +214,7 @@ def one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     told apart by id: ids may be null (such rows come last) or stand for several
     texts. Rows are told apart by a hash of id and text.
     """
-    of, row = _fingerprints(width), F.xxhash64(id_col, text_col)
+    of, row = _fingerprints(width), row_hash(id_col, text_col)
     rows = cut(in_small_batches(docs).select(F.col(id_col).alias("id"), row.alias("row"), of(utf8(text_col)).alias("print")))
     prints = cut(rows.groupBy("print").agg(F.min(F.struct(F.isnull("id").alias("unnamed"), "id", "row")).alias("low")))
     roots = connected_components(_links(prints, bits), "a", "b").withColumnRenamed("node", "print")

@@ -45,6 +45,11 @@ def unused(df: DataFrame, name: str) -> str:
     return name
 
 
+def row_hash(first: str, second: str) -> Column:
+    """128 bits that tell rows with other values in the two columns apart, in tables of any size."""
+    return F.struct(F.xxhash64(first, second).alias("a"), F.xxhash64(second, first).alias("b"))
+
+
 def each(column: pa.Array) -> Iterator:
     """Values of an Arrow column, turned into Python objects a few at a time."""
     for k in range(0, len(column), 256):
