@@ -22,7 +22,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.functions import arrow_udf
-from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, StringType, StructField, StructType
 
 from apptally.llm.tables import cut, each, in_small_batches, row_hash, unused, utf8
 
@@ -226,6 +226,21 @@ def _match_windows(bucket: pa.Table) -> pa.Table:
     return pa.Table.from_batches([_found(rows[new, 1], rows[new, 2], np.stack([rows[new, 3], rows[last, 3] + 1], axis=1))])
 
 
+@arrow_udf(ArrayType(StructType([StructField("low", IntegerType()), StructField("high", IntegerType())])))
+def _joined(column: pa.Array) -> pa.Array:
+    """Ranges in order, those that touch or overlap made one."""
+    out = []
+    for ranges in each(column):
+        row = []
+        for low, high in sorted((r["low"], r["high"]) for r in ranges):
+            if row and low <= row[-1]["high"]:
+                row[-1]["high"] = max(high, row[-1]["high"])
+            else:
+                row.append({"low": low, "high": high})
+        out.append(row)
+    return pa.array(out, pa.list_(pa.struct([("low", pa.int32()), ("high", pa.int32())])))
+
+
 def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
     """``(doc, spans)`` for rows ``(doc, text)``: ``[from, to)`` of bytes that a repeated string of ``length`` covers."""
     def find(batches):
@@ -253,8 +268,12 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
     partly = small.groupBy("shard").applyInArrow(_sort_shards(length), _FOUND).union(
         large.mapInArrow(_deal_windows(length, buckets), "bucket int, windows binary").groupBy("bucket").applyInArrow(_match_windows, _FOUND))
     wholly = distinct.where("n > 1").select("anchor", "whole", F.lit(0).alias("low"), F.col("place.windows").cast("int").alias("high"))
-    span = F.struct((F.col("first") + F.col("low")).alias("from"), (F.col("first") + F.col("high") + length - 1).alias("to"))
-    return found.join(partly.union(wholly), ["anchor", "whole"]).groupBy("doc").agg(F.collect_list(span).alias("spans"))
+    # one row per run text, its touching ranges joined, so that each place of a run is met once
+    merged = partly.union(wholly).groupBy("anchor", "whole").agg(F.collect_list(F.struct("low", "high")).alias("ranges")) \
+        .select("anchor", "whole", _joined("ranges").alias("ranges"))
+    span = lambda r: F.struct((F.col("first") + r["low"]).alias("from"), (F.col("first") + r["high"] + length - 1).alias("to"))
+    return found.join(merged, ["anchor", "whole"]).select("doc", F.transform("ranges", span).alias("spans")) \
+        .groupBy("doc").agg(F.flatten(F.collect_list("spans")).alias("spans"))
 
 
 @arrow_udf(StructType([StructField("text", BinaryType()), StructField("n_removed", LongType()), StructField("n_spans", LongType())]))
