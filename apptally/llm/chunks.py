@@ -28,6 +28,7 @@ class ChunkCoder:
 
     def __init__(self, octets: list[bytes], special: dict[str, int]):
         self.octets, self.special = octets, special
+        self.coded = [i.to_bytes(4, "little") for i in range(len(octets))]
         self.special_text = re.compile("(" + "|".join(map(re.escape, special)) + ")") if special else None
         # encoded chunks, by whether they follow a space: those used lately, and those used before
         self.known: tuple[dict[str, bytes], dict[str, bytes]] = {}, {}
@@ -50,7 +51,7 @@ class ChunkCoder:
         split = [[lead + c] if c.isalpha() else _SPLIT.findall(lead + c) for c in new]
         words = list({w for ws in split for w in ws})
         found = self.encode_words([w.encode("utf-8", "replace") for w in words])
-        ids = {w: b"".join([i.to_bytes(4, "little") for i in x]) for w, x in zip(words, found)}
+        ids = {w: b"".join(map(self.coded.__getitem__, x)) for w, x in zip(words, found)}
         for c, ws in zip(new, split):
             known[c] = ids[ws[0]] if len(ws) == 1 else b"".join([ids[w] for w in ws])
 

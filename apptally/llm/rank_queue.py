@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import base64
 from functools import lru_cache
-from heapq import heappop, heappush
 
 import numpy as np
 from pyspark.sql import DataFrame, functions as F
@@ -27,7 +26,7 @@ _GONE = -1
 
 
 class RankQueue:
-    """Positions by rank; the lowest rank and its lowest position come first."""
+    """Positions by rank; the lowest rank comes first, with all its positions in order."""
 
     def __init__(self, ranks: int):
         self.buckets: list[list[int]] = [[] for _ in range(ranks)]
@@ -38,7 +37,7 @@ class RankQueue:
         bucket = self.buckets[rank]
         if not bucket:
             self._mark(rank)
-        heappush(bucket, at)
+        bucket.append(at)
 
     def _mark(self, rank: int) -> None:
         self.words[rank >> WORD_BITS] |= 1 << (rank & (1 << WORD_BITS) - 1)
@@ -59,12 +58,15 @@ class RankQueue:
         bits = self.words[word]
         return (word << WORD_BITS) + (bits & -bits).bit_length() - 1
 
-    def drop(self, rank: int) -> None:
-        """Unmark the rank, whose bucket is used up."""
+    def take(self, rank: int) -> list[int]:
+        """The rank's positions in ascending order, which leave the queue."""
+        bucket, self.buckets[rank] = self.buckets[rank], []
         word = rank >> WORD_BITS
         self.words[word] &= ~(1 << (rank & (1 << WORD_BITS) - 1))
         if not self.words[word]:
             self.top &= ~(1 << word)
+        bucket.sort()
+        return bucket
 
 
 class RankedBpe(ChunkCoder):
@@ -78,6 +80,7 @@ class RankedBpe(ChunkCoder):
             octets[rank] = token
         super().__init__(octets, {})
         self.ranks = ranks
+        self.queue = RankQueue(len(octets))              # empty again after every use
         self.shift = len(octets).bit_length()
         # every pair of tokens that makes a token, as one number
         self.pairs = {ranks[token[:k]] << self.shift | ranks[token[k:]]: rank for token, rank in ranks.items()
@@ -100,33 +103,32 @@ class RankedBpe(ChunkCoder):
         symbols[inner] = np.frombuffer(b"".join(words), np.uint8)
         pair_rank = np.append(self.first[symbols[:-1], symbols[1:]], -1)
         places = np.flatnonzero(pair_rank >= 0)
-        queue = RankQueue(len(self.octets))
+        queue = self.queue = RankQueue(len(self.octets)) if self.queue.top else self.queue
         queue.fill(pair_rank[places], places)
 
         ids, waiting = self.single[symbols].tolist(), pair_rank.tolist()
         after, before = list(range(1, len(ids) + 1)), list(range(-1, len(ids) - 1))
-        find, shift, buckets, add = self.pairs.get, self.shift, queue.buckets, queue.add
+        find, shift, add = self.pairs.get, self.shift, queue.add
         while queue.top:
-            rank = lowest = queue.lowest()
-            bucket, with_left = buckets[rank], rank << shift
-            while bucket and lowest == rank:
-                at = heappop(bucket)
+            rank = queue.lowest()
+            due, with_left = queue.take(rank), rank << shift
+            for k, at in enumerate(due):
                 if waiting[at] != rank:
                     continue                             # one of the two tokens has merged since
                 gone, start = after[at], before[at]
                 end = after[gone]
                 ids[at], ids[gone], waiting[gone] = rank, _GONE, _GONE
                 after[at], before[end] = end, at
-                waiting[at] = new = find(with_left | ids[end], -1)
-                if new >= 0:
-                    add(new, at)
-                    lowest = min(lowest, new)
-                waiting[start] = new = find(ids[start] << shift | rank, -1)
-                if new >= 0:
-                    add(new, start)
-                    lowest = min(lowest, new)
-            if not bucket:
-                queue.drop(rank)
+                waiting[at] = right = find(with_left | ids[end], -1)
+                if right >= 0:
+                    add(right, at)
+                waiting[start] = left = find(ids[start] << shift | rank, -1)
+                if left >= 0:
+                    add(left, start)
+                if 0 <= right <= rank or 0 <= left <= rank:
+                    for later in due[k + 1:]:            # the new pair comes before the rest
+                        add(rank, later)
+                    break
         left = np.array(ids)
         kept = np.flatnonzero((left >= 0) & (left < len(self.octets)))
         left, stops = left[kept].tolist(), np.searchsorted(kept, ends).tolist()
