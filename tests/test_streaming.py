@@ -335,3 +335,19 @@ def test_stream_top_k_independent_of_batch_boundaries(spark, tmp):
     got = sorted(map(tuple, windows.read_ranked_windows(spark, f"{tmp}/out").collect()))
     want = sorted(map(tuple, ranking.global_top(counts.installs_by_country(ev), "country", 3).collect()))
     assert got == want
+
+
+def test_documents_of_older_windows_are_not_cached_without_a_change_table(spark, tmp):
+    _land(_messages(spark, GOLDEN), f"{tmp}/land")
+    _land(_closing_message(spark, 60_000, 100), f"{tmp}/land")
+    cached = spark.sparkContext._jsc.getPersistentRDDs
+    before, held = set(cached()), []
+
+    class Counting(live.StoreWriter):
+        def write_store(self, store, docs, batch_id):
+            held.append(len(set(cached()) - before))
+            super().write_store(store, docs, batch_id)
+
+    _finish(live.start_ranked_install_stream(spark, read_stream(spark, f"{tmp}/land", "install_messages", 1),
+                                             f"{tmp}/stores", f"{tmp}/ck", 5, available_now=True, writer=Counting))
+    assert set(held) == {1}
