@@ -46,11 +46,23 @@ def test_without_training_rows_all_texts_are_clean(spark):
 def test_length_of_training_texts_is_a_parameter(spark):
     df = spark.createDataFrame([(1, "a" * 50_000), (2, "b"), (3, None)], "doc_id long, text string")
     labels = spark.createDataFrame([(1, 1), (2, 0), (3, 0)], "doc_id long, toxic int")
-    sample = lambda longest: toxicity.labelled_sample(df, labels, "toxic", "doc_id", "text", 10, 10 ** 6, longest)
+    sample = lambda longest: toxicity.labelled_texts(df, labels, "toxic", "doc_id", "text", longest)
     assert sorted(r.label for r in sample(50_000).collect()) == [0, 0, 1]
     assert [r.label for r in sample(49_999).collect()] == [0, 0]
 
 
+def test_every_labelled_text_is_learned_from(spark, monkeypatch):
+    # many tasks share the training, and one word marks the toxic texts among the 30 longest only
+    monkeypatch.setattr(toxicity, "TEXTS_PER_TASK", 200)
+    rows = [*documents(900), *((1000 + i, "calm " * 20_000 + ("zworp" if i % 2 else "calm")) for i in range(30))]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 4 == 0 if i < 1000 else i % 2)) for i, _ in rows], "doc_id long, toxic int")
+    known = toxicity.fitted(toxicity.labelled_texts(df, labels, "toxic", "doc_id", "text")).lookup.known
+    assert crc32(b"zworp") in known
+    got = toxicity.toxicity(df, labels).where("held_out AND doc_id < 1000").collect()
+    assert sum(r.predicted == (r.doc_id % 4 == 0) for r in got) >= 0.97 * len(got)
+
+
 def test_language_is_read_from_the_text():
     texts = {"en": "The house of the king", "de": "Das Haus und die Katze", "fr": "Les maisons et le chat", "es": "Los gatos que el rey"}
     names = [*toxicity.FUNCTION_WORDS, None]
