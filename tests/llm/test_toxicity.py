@@ -51,6 +51,25 @@ def test_length_of_training_texts_is_a_parameter(spark):
     assert [r.label for r in sample(49_999).collect()] == [0, 0]
 
 
+def test_whole_texts_are_not_shuffled(spark):
+    df = spark.createDataFrame(documents(40), "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(30)], "doc_id long, toxic int")
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    old = spark.conf.get(key)
+    spark.conf.set(key, "-1")   # as with many labels
+    try:
+        texts = toxicity.labelled_texts(df, labels, "toxic", "doc_id", "text")
+        plan = texts._jdf.queryExecution().executedPlan().toString().splitlines()
+        assert texts.count() == 30
+    finally:
+        spark.conf.set(key, old)
+    at = {name: [i for i, line in enumerate(plan) if name in line] for name in ("Join", "Exchange", "ArrowEvalPython")}
+    assert len(at["ArrowEvalPython"]) == 1
+    # the texts are described below the join and below their only exchange
+    assert at["Join"][0] < at["Exchange"][0] < at["ArrowEvalPython"][0]
+    assert sum(i < at["ArrowEvalPython"][0] for i in at["Exchange"]) == 1
+
+
 def test_every_labelled_text_is_learned_from(spark, monkeypatch):
     # many tasks share the training, and one word marks the toxic texts among the 30 longest only
     monkeypatch.setattr(toxicity, "TEXTS_PER_TASK", 200)
