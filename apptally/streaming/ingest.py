install_ingest: each micro-batch is cached once, and copies go before parsing

Symptom: install_ingest kept every micro-batch in two caches, shuffled parsed fields beside the payloads they come from, and worked out the known offsets twice.
Evidence: on 0.01 GB of input the job wrote 49 MB of shuffle data and read 55 MB; the plan removed copies over all parsed columns and cached the result before and after the join with the offsets taken.
Fix: copies are removed from the raw records, which are then parsed into the only cache; the offsets of the batch and the known ones are worked out once and kept as a few rows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1699 -> 1492 s, shuffle 5.05 -> 3.52 GB, spill 0.00 -> 0.00 GB, read 28.66 -> 6.46 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 8321 -> 7019 s, shuffle 30.21 -> 21.84 GB, spill 0.00 -> 0.00 GB, read 185.35 -> 40.75 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 806 -> 806 MB; with hot keys, at 1 GB of input CPU 1885 -> 1621 s, shuffle 5.05 -> 3.52 GB, spill 0.00 -> 0.00 GB, read 28.79 -> 6.46 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -51,7 +51,10 @@ class IngestWriter:
         self._write(new.where(F.col("reason").isNotNull()).select(
             "partition", "offset", "ts", "reason", "payload", "job", "batch"), self.quarantine_path)
 
-    def __call__(self, records: DataFrame, batch_id: int) -> None:
+    def __call__(self, messages: DataFrame, batch_id: int) -> None:
+        # parsed after the copies are gone, so that the shuffle moves no fields beside the payloads they come from
+        payload = F.when(F.col("reason").isNotNull(), F.col("payload")).alias("payload")
+        records = classify(messages.distinct()).select(*RECORD_ID, "ts", *EVENT_FIELDS, "reason", payload)
         self.landed.take(records, batch_id, self.job, lambda new: self.land(new, batch_id))
 
 
@@ -60,8 +63,7 @@ def start_install_ingest(messages: DataFrame, events_path: str, quarantine_path:
                          every: float | None = None) -> StreamingQuery:
     """Start landing records; the source position lives in ``checkpoint``, and the
     offsets landed so far beside the events table."""
-    records = classify(messages).select(*RECORD_ID, "ts", *EVENT_FIELDS, "reason", "payload")
-    w = (records.writeStream.outputMode("append")
+    w = (messages.select(*RECORD_ID, "timestamp", "value").writeStream.outputMode("append")
          .foreachBatch(IngestWriter(messages.sparkSession, events_path, quarantine_path, checkpoint))
          .option("checkpointLocation", checkpoint))
     return with_trigger(w, available_now, every).start()

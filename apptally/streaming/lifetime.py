@@ -58,7 +58,7 @@ class LifetimeWriter:
             added.unpersist()
 
     def __call__(self, records: DataFrame, batch_id: int) -> None:
-        self.landed.take(records, batch_id, self.job, lambda new: self.add(new, batch_id))
+        self.landed.take(records.distinct(), batch_id, self.job, lambda new: self.add(new, batch_id))
 
 
 def start_lifetime_install_stream(spark: SparkSession, messages: DataFrame, root: str, checkpoint: str,

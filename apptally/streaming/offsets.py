@@ -30,12 +30,17 @@ class LandedOffsets:
         self.store = KeyedStores(spark, root, LANDED_SCHEMA, tuple(_RANGE))
 
     @staticmethod
-    def _with(new: DataFrame, known: DataFrame) -> DataFrame:
-        """``known`` with the offsets in ``new``; touching spans become one."""
+    def _spans(records: DataFrame) -> DataFrame:
+        """The offsets in ``records`` as one row per range and span."""
         island = F.col("offset") - F.row_number().over(Window.partitionBy(*_RANGE).orderBy("offset"))
-        added = new.select(*_RANGE, "offset").distinct().withColumn("island", island).groupBy(*_RANGE, "island").agg(
+        spans = records.select(*_RANGE, "offset").distinct().withColumn("island", island).groupBy(*_RANGE, "island").agg(
             F.struct(F.min("offset").alias("low"), F.max("offset").alias("high")).alias("span"))
-        spans = added.select(*_RANGE, "span").unionByName(known.select(*_RANGE, F.explode("spans").alias("span")))
+        return spans.select(*_RANGE, "span")
+
+    @staticmethod
+    def _with(added: DataFrame, known: DataFrame) -> DataFrame:
+        """``known`` with the spans in ``added``; touching and overlapping spans become one."""
+        spans = added.unionByName(known.select(*_RANGE, F.explode("spans").alias("span")))
         joined = F.aggregate(
             F.array_sort(F.collect_list("span")), F.array().cast(_SPANS),
             lambda done, s: F.when((F.size(done) > 0) & (s["low"] <= F.try_element_at(done, F.lit(-1))["high"] + 1), F.concat(
@@ -46,20 +51,21 @@ class LandedOffsets:
         return spans.groupBy(*_RANGE).agg(joined.alias("spans"))
 
     def take(self, records: DataFrame, batch: int, job: str, write: Callable[[DataFrame], None]) -> None:
-        """Hand the records not taken before to ``write``, each once, then note their offsets.
+        """Hand those of ``records``, which has each once, that were not taken before to ``write``, then note their offsets.
 
         ``write`` must give the same result when it is called again for the same
         batch, which happens after a failure in between.
         """
         if self.store.applied("landed", batch, job):
             return
-        r = records.distinct().withColumn("range", F.floor(F.col("offset") / OFFSETS_PER_RANGE)).persist()
+        r = records.withColumn("range", F.floor(F.col("offset") / OFFSETS_PER_RANGE)).persist()
+        added = self._spans(r).persist()
+        known = self.store.current("landed", added.select(*_RANGE).distinct()).persist()
         try:
-            known = self.store.current("landed", r.select(*_RANGE).distinct())
+            known.count()   # first of all: a join whose two sides both wait for the records would compute them twice
             before = F.exists("spans", lambda s: F.col("offset").between(s["low"], s["high"]))
-            new = r.join(known, _RANGE, "left").where(~F.coalesce(before, F.lit(False))).persist()
-            write(new)
-            self.store.upsert("landed", self._with(new, known), batch, job)
-            new.unpersist()
+            write(r.join(known, _RANGE, "left").where(~F.coalesce(before, F.lit(False))))
+            self.store.upsert("landed", self._with(added, known), batch, job)
         finally:
-            r.unpersist()
+            for kept in (known, added, r):
+                kept.unpersist()

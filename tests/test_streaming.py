@@ -1,7 +1,9 @@
 """Streaming jobs on small landed inputs: stream equals batch, restarts, replays."""
 
 import json
+import re
 import tempfile
+from collections import Counter
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -199,6 +201,35 @@ def test_ingest_lands_each_record_once(spark, tmp):
     assert [(r.offset, r.reason) for r in q] == [(50, "invalid_json")]
 
 
+def test_ingest_takes_odd_records_as_they_are(spark, tmp, monkeypatch):
+    # made-up records: without topic, offset or value, copied whole, and one offset with two contents
+    event = lambda app: b'{"appId": "%s", "country": "US"}' % app
+    odd = spark.createDataFrame([(None, v, t, 0, o, at(0), 0) for v, t, o in [
+        (event(b"a"), "installs", 1), (event(b"a"), "installs", 1), (event(b"b"), "installs", 1), (event(b"c"), "installs", None),
+        (event(b"d"), None, 2), (None, "installs", 3), (b"\xff", "installs", 4), (b"\xfe", "installs", 4), (b"", "installs", None)]],
+        SCHEMAS["install_messages"])
+    plans = []
+
+    class Planned(ingest.IngestWriter):
+        def land(self, new, batch_id):
+            plans.append(new._jdf.queryExecution().executedPlan().toString())
+            super().land(new, batch_id)
+
+    monkeypatch.setattr(ingest, "IngestWriter", Planned)
+    for _ in range(2):   # the second time only those without topic or offset are new
+        _land(odd, f"{tmp}/land")
+        _finish(ingest.start_install_ingest(read_stream(spark, f"{tmp}/land", "install_messages", 1), f"{tmp}/events",
+                                            f"{tmp}/quarantine", f"{tmp}/ck", available_now=True))
+    events = ingest.read_events(spark, f"{tmp}/events").collect()
+    assert Counter((r.offset, r.appId) for r in events) == {(1, "a"): 1, (1, "b"): 1, (None, "c"): 2, (2, "d"): 2}
+    bad = ingest.read_quarantine(spark, f"{tmp}/quarantine").select("offset", "reason", F.hex("payload").alias("payload")).collect()
+    assert Counter((r.offset, r.reason, r.payload) for r in bad) == {
+        (3, "null_value", None): 1, (4, "invalid_json", "FF"): 1, (4, "invalid_json", "FE"): 1, (None, "empty", ""): 2}
+    # copies are found before parsing: no shuffle carries the fields beside the payloads
+    keys = re.findall(r"Exchange hashpartitioning\((.*?)\)", "".join(plans))
+    assert any("value#" in k for k in keys) and not any("appId#" in k for k in keys)
+
+
 def test_store_modes(spark, tmp):
     ks = KeyedStores(spark, f"{tmp}/s")
     docs = spark.createDataFrame([("a", {"US": 1}, at(0)), ("b", {"DE": 2}, at(0))],
