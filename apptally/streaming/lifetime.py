lifetime_install_stream: batches add to the stored counts without reading them

Symptom: every micro-batch of lifetime_install_stream read the counts stored by all batches since the last snapshot, to write them again with its own added.
Evidence: on 0.01 GB of input the job read 1,866,089 rows and moved 49 MB in shuffles, with 3,863 task seconds a GB; the stored counts were joined with the batch and then reduced to the newest row of a key.
Fix: a batch writes only what it adds, and the rows of a key are summed when the counts are read or a snapshot is due. Stores with totals from earlier jobs are taken over by a snapshot.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1533 -> 1517 s, shuffle 6.18 -> 4.23 GB, spill 0.00 -> 0.00 GB, read 9.88 -> 3.99 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 14955 -> 6634 s, shuffle 94.58 -> 29.97 GB, spill 0.21 -> 0.00 GB, read 91.97 -> 26.37 GB, longest task 22 -> 11 s, peak JVM execution memory of a task 806 -> 1040 MB; with hot keys, at 1 GB of input CPU 1642 -> 1062 s, shuffle 6.17 -> 4.24 GB, spill 0.00 -> 0.00 GB, read 9.90 -> 3.99 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -27,7 +27,7 @@ COUNT_SCHEMA = T.StructType([*[T.StructField(k, T.StringType()) for k in _KEY],
 
 
 def _counts(spark: SparkSession, root: str) -> KeyedStores:
-    return KeyedStores(spark, f"{root.rstrip('/')}/counts", COUNT_SCHEMA, _KEY)
+    return KeyedStores(spark, f"{root.rstrip('/')}/counts", COUNT_SCHEMA, _KEY, adds=True)
 
 
 class LifetimeWriter:
@@ -46,16 +46,9 @@ class LifetimeWriter:
 
     def add(self, events: DataFrame, batch_id: int) -> None:
         """Add one count per usable event and measure; a batch added before is left out."""
-        if self.counts.applied("lifetime", batch_id, self.job):
-            return
         added = stack_measures(events.where(F.col("reason").isNull())).groupBy(F.col("measure").alias("type"), "appId", "key").agg(
-            F.count(F.lit(1)).alias("n")).persist()
-        try:
-            stored = self.counts.current("lifetime", added.select(*_KEY))
-            total = added.unionByName(stored).groupBy(*_KEY).agg(F.sum("n").alias("n"))
-            self.counts.upsert("lifetime", total, batch_id, self.job)
-        finally:
-            added.unpersist()
+            F.count(F.lit(1)).alias("n"))
+        self.counts.upsert("lifetime", added, batch_id, self.job)
 
     def __call__(self, records: DataFrame, batch_id: int) -> None:
         self.landed.take(records.distinct(), batch_id, self.job, lambda new: self.add(new, batch_id))

@@ -129,6 +129,25 @@ def test_lifetime_counts_every_record_once(spark, tmp, monkeypatch):
     assert got == {k: n for k, n in want.items() if k[2] is not None}
 
 
+def test_lifetime_batches_write_only_what_they_add(spark, tmp):
+    # the store begins with totals that replace each other, as jobs wrote them before counts added up
+    root = f"{tmp}/counts/counts"
+    for n in (3, 5):
+        before = spark.createDataFrame([("total", "a", "installs", n), ("geo", "a", "US", n)], lifetime.COUNT_SCHEMA)
+        KeyedStores(spark, root, lifetime.COUNT_SCHEMA, ("type", "appId", "key")).upsert("lifetime", before, n, "earlier job")
+    for offset, country in enumerate(["US", None, "DE"]):
+        _land(_messages(spark, [(offset, "a", country, None)], offset), f"{tmp}/land")
+    _finish(lifetime.start_lifetime_install_stream(spark, read_stream(spark, f"{tmp}/land", "install_messages", 1), f"{tmp}/counts", f"{tmp}/ck", available_now=True))
+    got = {r.type: r.stats for r in lifetime.lifetime_documents(spark, f"{tmp}/counts").collect()}
+    assert got == {"total": {"installs": 8}, "geo": {"US": 6, "DE": 1}}
+    written = [spark.read.parquet(f"{root}/lifetime/g=0/log/v={v}").select("key", "n").collect() for v in (3, 4, 5)]
+    assert [sorted(map(tuple, w)) for w in written] == [[("US", 1), ("installs", 1)], [("installs", 1)], [("DE", 1), ("installs", 1)]]
+    store = KeyedStores(spark, f"{tmp}/s", lifetime.COUNT_SCHEMA, ("type", "appId", "key"), compact_every=2, adds=True)
+    for batch in (0, 1, 1, 2, 3, 4):   # a batch delivered again adds nothing, and a snapshot keeps the sums
+        store.upsert("lifetime", before, batch, "job")
+    assert {r.n for r in store.current("lifetime").collect()} == {25}
+
+
 def test_minute_trend_equals_batch_over_restarts(spark, tmp):
     rows = _installs(3)
     msgs = _messages(spark, rows)
