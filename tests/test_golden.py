@@ -75,6 +75,17 @@ def test_documents_replace_and_changes(spark):
     assert sorted((r.appId, r.batch_id) for r in changes) == [("a", 0), ("a", 2000), ("b", 2000)]
 
 
+def test_documents_are_folded_where_their_counts_were_ranked(spark):
+    rows = [(at(0), at(2000), *r) for r in [("geo", "a", "US", 3), ("geo", "b", "", 2), ("geo", "b", "DE", 1), ("devices", "a", "x", 3),
+                                            ("total", "a", "installs", 3), ("total", "b", "installs", 3), ("total", None, "installs", 1)]]
+    stacked = spark.createDataFrame(rows, "window_start timestamp, window_end timestamp, measure string, appId string, key string, n bigint")
+    docs = documents.fold_documents(documents.surviving_counts(stacked, 2, 1))
+    assert docs._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert {(r.store, r.appId): r.stats for r in docs.collect()} == {
+        ("geo_stats", "a"): {"US": 3}, ("geo_stats", "b"): {"": 2}, ("device_stats", "a"): {"x": 3},
+        ("total_stats", "a"): {"installs": 3}, ("total_stats", "b"): {"installs": 3}, ("total_stats", None): {"installs": 1}}
+
+
 def test_device_share(spark):
     ev = events_df(spark, GOLDEN)
     share = documents.device_share(documents.stats_documents(ev))
